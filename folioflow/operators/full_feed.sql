@@ -1,69 +1,2 @@
--- Documents a first run sends: one per record of a live shard with a title value and a usable author.
-WITH live AS (
-  SELECT DISTINCT shard_id FROM shard_catalog WHERE state = 'up'
-),
-items AS (
-  SELECT DISTINCT shard_id, item_id, item_type_id, modified_at FROM library_items
-),
-recs AS (
-  SELECT i.* FROM items i JOIN live USING (shard_id)
-  WHERE i.item_type_id IS NOT NULL AND i.item_type_id NOT IN (1, 14)
-),
-piv AS (
-  SELECT shard_id, item_id,
-         coalesce(max(value) FILTER (WHERE field_id = 110), max(value) FILTER (WHERE field_id = 111),
-                  max(value) FILTER (WHERE field_id = 112), max(value) FILTER (WHERE field_id = 113)) AS title,
-         max(value) FILTER (WHERE field_id = 90) AS abstract,
-         max(value) FILTER (WHERE field_id = 14) AS date,
-         max(value) FILTER (WHERE field_id = 26) AS doi,
-         max(value) FILTER (WHERE field_id = 11) AS isbn,
-         max(value) FILTER (WHERE field_id = 22) AS extra
-  FROM item_fields WHERE value IS NOT NULL
-  GROUP BY shard_id, item_id
-),
-links AS (
-  SELECT DISTINCT l.shard_id, l.item_id, l.creator_id, l.creator_type_id, l.order_index, c.first_name, c.last_name
-  FROM item_creators l JOIN creators c ON c.shard_id = l.shard_id AND c.creator_id = l.creator_id
-  WHERE c.first_name IS NOT NULL AND c.last_name IS NOT NULL
-),
-auth AS (
-  SELECT shard_id, item_id,
-         string_agg(first_name || chr(9) || last_name, chr(10) ORDER BY order_index, creator_id, creator_type_id) AS authors_full
-  FROM links GROUP BY shard_id, item_id
-),
-capped AS (
-  SELECT *, octet_length(encode(authors_full)) AS nbytes,
-         CASE WHEN octet_length(encode(authors_full)) <= 2048 THEN authors_full
-              ELSE coalesce(try(decode(encode(authors_full)[1:2048])), try(decode(encode(authors_full)[1:2047])),
-                            try(decode(encode(authors_full)[1:2046])), try(decode(encode(authors_full)[1:2045]))) END AS authors
-  FROM auth
-),
-pdfs AS (
-  SELECT a.shard_id, a.source_item_id AS item_id, a.item_id AS attachment_id, a.storage_hash, i.modified_at AS t
-  FROM item_attachments a LEFT JOIN items i ON i.shard_id = a.shard_id AND i.item_id = a.item_id
-  WHERE a.mime_type = 'application/pdf' AND a.storage_hash IS NOT NULL AND a.source_item_id IS NOT NULL
-),
-pick AS (
-  SELECT shard_id, item_id, storage_hash FROM (
-    SELECT *, row_number() OVER (PARTITION BY shard_id, item_id ORDER BY t DESC NULLS LAST, attachment_id DESC) AS rn
-    FROM pdfs) WHERE rn = 1
-),
-ids AS (
-  SELECT r.shard_id, r.item_id, p.title, c.authors, c.nbytes >= 2048 AS authors_at_cap,
-         nullif(p.abstract, '') AS abstract,
-         nullif(regexp_extract(p.date, '([0-9]{4})', 1), '') AS year,
-         nullif(regexp_extract(p.doi, '(10\.[0-9]+/[^\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+)', 1), '') AS doi_id,
-         nullif(regexp_extract(regexp_replace(p.isbn, '[^0-9X ]', '', 'g'), '(?:^| )([0-9X]{10}|[0-9]{13})(?: |$)', 1), '') AS isbn_id,
-         nullif(regexp_extract(p.extra, 'PMID:[\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]([0-9]{1,9})', 1), '') AS pmid,
-         nullif(regexp_extract(p.extra, 'PMCID:[\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}](PMC[0-9]{1,9})', 1), '') AS pmcid,
-         nullif(k.storage_hash, '') AS hash
-  FROM recs r
-  JOIN piv p ON p.shard_id = r.shard_id AND p.item_id = r.item_id
-  JOIN capped c ON c.shard_id = r.shard_id AND c.item_id = r.item_id
-  LEFT JOIN pick k ON k.shard_id = r.shard_id AND k.item_id = r.item_id
-  WHERE p.title IS NOT NULL AND c.authors_full <> ''
-)
-SELECT shard_id, item_id, title, authors, abstract, year,
-       nullif(concat_ws(chr(10), 'doi:' || doi_id, 'isbn:' || isbn_id, 'pmid:' || pmid, 'pmcid:' || pmcid), '') AS identifiers,
-       hash, authors_at_cap
-FROM ids
+-- with: document_rows
+SELECT shard_id, item_id, title, authors, abstract, year, identifiers, hash, authors_at_cap FROM document_rows
