@@ -85,16 +85,30 @@ class FolderTransport:
     """Deliver bodies as files in a folder the index service picks up (also a no-network sink)."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.path = path.rstrip("/")
 
     def __call__(self, shard_id: int, batch_no: int, body: str) -> tuple[int | None, str | None]:
-        target = os.path.join(self.path, f"shard_id={shard_id}")
-        os.makedirs(target, exist_ok=True)
-        with open(os.path.join(target, f"batch_{batch_no:08d}.json"), "w", encoding="utf-8") as f:
-            f.write(body)
+        # Executors write through a filesystem resolved from the URI (local, HDFS, object store),
+        # never through a path relative to the worker's current folder.
+        fs, root = _filesystem(self.path)
+        target = f"{root}/shard_id={shard_id}"
+        fs.create_dir(target, recursive=True)
+        with fs.open_output_stream(f"{target}/batch_{batch_no:08d}.json") as f:
+            f.write(body.encode("utf-8"))
         return 200, None
 
 
+def _filesystem(uri: str):
+    """A pyarrow filesystem and in-filesystem path for a Hadoop-style URI or a plain local path."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), os.path.abspath(uri)
+
+
 Transport = Callable[[int, int, str], "tuple[int | None, str | None]"]
 
 

@@ -1,7 +1,6 @@
 """A small hand-built library: exact documents, run selection, marks and delivery failures."""
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,7 +121,7 @@ def test_failed_shard_keeps_mark_and_rerun_resends(spark):
     assert first[1].failed is False and first[1].new_mark == day(6)
     receipts = spark.read.parquet(f"{work}/runs/run_id=1/receipts")
     assert {(r.shard_id, r.status_code) for r in receipts.collect()} == {(1, 200), (2, 500)}
-    assert os.listdir(f"{work}/index") == ["shard_id=1"]
+    assert spark.read.text(f"{work}/index").select("shard_id").distinct().collect() == [(1,)]
     # The next run starts from the stored marks: shard 2 is sent again, shard 1 resends its boundary row.
     second = {r.shard_id: r for r in run_feed(spark, lib, work, FolderTransport(f"{work}/index2"), run_id=2).collect()}
     assert second[2].n_docs == 1 and second[2].failed is False and second[2].new_mark == day(7)
