@@ -150,13 +150,15 @@ def assemble_records(
     lib,
     with_authors: bool = True,
     keys: DataFrame | None = None,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """One flat record per item of a live shard that has a record type and a title value.
 
     ``keys`` restricts assembly to a set of (shard_id, item_id) before any aggregation, so an
-    incremental run only pivots the rows of changed items.
+    incremental run only pivots the rows of changed items. ``parents`` replaces the item rows the
+    records come from (a stream's micro-batch); PDF times are still looked up in ``lib.items``.
     """
-    recs = restrict_to(live_records(lib.items, lib.catalog), keys)
+    recs = restrict_to(live_records(lib.items if parents is None else parents, lib.catalog), keys)
     piv = pivot_fields(lib.fields, keys).filter(F.col("title").isNotNull())
     out = recs.join(piv, KEY)
     if with_authors:

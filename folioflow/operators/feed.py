@@ -49,9 +49,9 @@ def documents_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def document_rows(lib, keys: DataFrame | None = None) -> DataFrame:
+def document_rows(lib, keys: DataFrame | None = None, parents: DataFrame | None = None) -> DataFrame:
     """Documents of live records with their item type and change times."""
-    return documents_from_records(assemble_records(lib, keys=keys))
+    return documents_from_records(assemble_records(lib, keys=keys, parents=parents))
 
 
 def full_feed(lib) -> DataFrame:

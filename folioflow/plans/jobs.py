@@ -17,6 +17,11 @@ from folioflow.plans.run import run_feed as _run_feed
 from folioflow.session import new_work_dir
 from folioflow.sources.tables import SCHEMAS, load_library
 from folioflow.sources.versioned import VersionedTable
+from folioflow.streaming import alerts as stream_alerts
+from folioflow.streaming import deletions as stream_deletions
+from folioflow.streaming import documents as stream_documents
+from folioflow.streaming import quarantine as stream_quarantine
+from folioflow.streaming.common import stream_table
 
 
 def _lib(spark: SparkSession, source_dir: str):
@@ -403,3 +408,50 @@ def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFra
     lib = _lib(spark, source_dir)
     expected = deletions.current_index_state(feed.document_rows(lib), lib.deletions)
     return deletions.reconcile_index_with_source(feed.full_feed(lib), expected)
+
+
+# --- streams ---------------------------------------------------------------------------------
+# Each job streams its source table until it has caught up (a scheduled incremental run), keeping
+# progress and state in a fresh folder under the shared checkpoint folder, and returns the stored
+# result read back.
+
+def streaming_deletions_per_hour(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    work = new_work_dir(spark, "stream-hourly-deletions")
+    stream_deletions.start_hourly_deletions(stream_table(spark, source_dir, "delete_log", max_files_per_trigger), work)
+    state = VersionedTable(spark, f"{work}/state").read()
+    if state is None:
+        return spark.createDataFrame([], "shard_id INT, window_start TIMESTAMP_NTZ, n_deletions BIGINT, n_items BIGINT")
+    return stream_deletions.hourly_deletions(state)
+
+
+def streaming_latest_deletions(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    work = new_work_dir(spark, "stream-latest-deletions")
+    stream_deletions.start_latest_deletions(stream_table(spark, source_dir, "delete_log", max_files_per_trigger), work)
+    state = VersionedTable(spark, f"{work}/state").read()
+    if state is None:
+        return spark.createDataFrame([], "shard_id INT, item_id BIGINT, deleted_at TIMESTAMP_NTZ, first_logged_at TIMESTAMP_NTZ, n_rows BIGINT")
+    return state.select(*KEY, "deleted_at", "first_logged_at", "n_rows")
+
+
+def streaming_failure_alerts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    work = new_work_dir(spark, "stream-failure-alerts")
+    stream_alerts.start_failure_alerts(stream_table(spark, source_dir, "index_receipts", max_files_per_trigger), work)
+    schema = "run_id BIGINT, shard_id INT, first_failed_at TIMESTAMP_NTZ, first_batch_no INT, reason STRING, batch_id INT"
+    return spark.read.schema(schema).parquet(f"{work}/alerts").select(*stream_alerts.ALERT_COLUMNS)
+
+
+def streaming_field_quarantine(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    work = new_work_dir(spark, "stream-field-quarantine")
+    stream_quarantine.start_field_quarantine(stream_table(spark, source_dir, "item_fields", max_files_per_trigger), work)
+    schema = "shard_id INT, item_id BIGINT, field_id INT, value STRING, reason STRING, batch_id INT"
+    return spark.read.schema(schema).parquet(f"{work}/quarantine").select(*stream_quarantine.FIELD_COLUMNS, "reason")
+
+
+def streaming_document_updates(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    work = new_work_dir(spark, "stream-documents")
+    lib = _lib(spark, source_dir)
+    stream_documents.start_document_updates(lib, stream_table(spark, source_dir, "library_items", max_files_per_trigger), work)
+    index = VersionedTable(spark, f"{work}/index").read()
+    if index is None:
+        return feed.full_feed(lib).limit(0).withColumn("last_seen_at", F.lit(None).cast("timestamp_ntz"))
+    return index.select(*stream_documents.INDEX_COLUMNS)
