@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import time
 import urllib.error
 import urllib.request
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from folioflow.operators.common import guarded_broadcast, live_shards
 from folioflow.operators.feed import PAYLOAD_COLUMNS
 from folioflow.operators.ranking import positions_within
+from folioflow.sources.files import pyarrow_filesystem
 from folioflow.sources.tables import SCHEMAS
 
 BATCH_SIZE = 100
@@ -90,7 +90,7 @@ class FolderTransport:
     def __call__(self, shard_id: int, batch_no: int, body: str) -> tuple[int | None, str | None]:
         # Executors write through a filesystem resolved from the URI (local, HDFS, object store),
         # never through a path relative to the worker's current folder.
-        fs, root = _filesystem(self.path)
+        fs, root = pyarrow_filesystem(self.path)
         target = f"{root}/shard_id={shard_id}"
         fs.create_dir(target, recursive=True)
         with fs.open_output_stream(f"{target}/batch_{batch_no:08d}.json") as f:
@@ -98,17 +98,6 @@ class FolderTransport:
         return 200, None
 
 
-def _filesystem(uri: str):
-    """A pyarrow filesystem and in-filesystem path for a Hadoop-style URI or a plain local path."""
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), os.path.abspath(uri)
-
-
 Transport = Callable[[int, int, str], "tuple[int | None, str | None]"]
 
 

@@ -15,6 +15,7 @@ from folioflow.functions import text
 from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, quality, reports, sketches
 from folioflow.plans.run import run_feed as _run_feed
 from folioflow.session import new_work_dir
+from folioflow.sources import staging
 from folioflow.sources.tables import SCHEMAS, load_library
 from folioflow.sources.versioned import VersionedTable
 from folioflow.streaming import alerts as stream_alerts
@@ -455,3 +456,11 @@ def streaming_document_updates(spark: SparkSession, source_dir: str, max_files_p
     if index is None:
         return feed.full_feed(lib).limit(0).withColumn("last_seen_at", F.lit(None).cast("timestamp_ntz"))
     return index.select(*stream_documents.INDEX_COLUMNS)
+
+
+# --- staging ---------------------------------------------------------------------------------
+
+def stage_shard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check and stage the shard tables partitioned by shard; the per-table, per-shard report."""
+    target = new_work_dir(spark, "staged")
+    return staging.stage_shard_tables(spark, source_dir, target, _lib(spark, source_dir).catalog)
