@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.functions import text
-from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, quality, reports, sketches
+from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, quality, reports, sketches
 from folioflow.plans.run import run_feed as _run_feed
 from folioflow.session import new_work_dir
 from folioflow.sources import staging
@@ -464,3 +464,10 @@ def stage_shard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and stage the shard tables partitioned by shard; the per-table, per-shard report."""
     target = new_work_dir(spark, "staged")
     return staging.stage_shard_tables(spark, source_dir, target, _lib(spark, source_dir).catalog)
+
+
+# --- learned checks --------------------------------------------------------------------------
+
+def item_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out records with their stored type, the type the attribute rows suggest, and its probability."""
+    return item_types.item_type_classifier(_lib(spark, source_dir))
