@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.functions import text
-from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, quality, reports, sketches
+from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, quality, reports, sketches
 from folioflow.plans.run import run_feed as _run_feed
-from folioflow.session import new_work_dir
+from folioflow.session import checkpoint_root, new_work_dir
 from folioflow.sources import staging
 from folioflow.sources.tables import SCHEMAS, load_library
 from folioflow.sources.versioned import VersionedTable
@@ -471,3 +471,9 @@ def stage_shard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def item_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out records with their stored type, the type the attribute rows suggest, and its probability."""
     return item_types.item_type_classifier(_lib(spark, source_dir))
+
+
+def duplicate_record_matcher(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-shard record pairs with the learned probability that they describe the same work."""
+    checkpoint_root(spark)
+    return matcher.duplicate_record_matcher(_lib(spark, source_dir))
