@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.operators.assemble import assemble_records
+from folioflow.session import checkpoint_root
 
 # Hashed feature space; the model holds (item types x NUM_FEATURES) weights whatever the data size.
 NUM_FEATURES = 1 << 15
@@ -68,9 +69,14 @@ def predict_types(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 
 def item_type_classifier(lib) -> DataFrame:
-    """Train on most records and score the held-out ones."""
+    """Train on most records and score the held-out ones.
+
+    The token table is written once to the shared checkpoint folder: label indexing, every
+    optimizer pass and held-out scoring read it instead of re-joining the attribute rows.
+    """
     records = assemble_records(lib, with_authors=False).filter(F.col("item_type_id").isNotNull())
-    tokens = record_tokens(records, lib.fields)
+    checkpoint_root(records.sparkSession)
+    tokens = record_tokens(records, lib.fields).checkpoint()
     model = train_type_model(tokens.filter(~is_holdout()))
     holdout = tokens.filter(is_holdout())
     return predict_types(model, holdout)
