@@ -115,57 +115,69 @@ def creator_name_variants(creators: DataFrame) -> DataFrame:
 def near_duplicate_titles(fingerprints: DataFrame, threshold_num: int = 9, threshold_den: int = 10) -> DataFrame:
     """Record pairs whose title word sets have Jaccard similarity >= threshold (default 0.9).
 
-    Exact set-similarity join with prefix filtering: words are ordered rarest first, and two sets
-    with Jaccard >= t must share a word among the first |s| - ceil(t*|s|) + 1 words of each. Only
-    pairs sharing such a prefix word and passing the length filter are compared exactly, so no
-    group of all pairs is ever formed beyond what the threshold can admit.
+    Records with the same word set are first collapsed to one distinct set, so a title repeated on
+    many records costs one set in the similarity join, however hot it is. Between distinct sets the
+    join is an exact set-similarity join with prefix filtering: words are ordered rarest first, and
+    two sets with Jaccard >= t must share a word among the first |s| - ceil(t*|s|) + 1 words of
+    each. Only set pairs sharing such a prefix word and passing the length filter are compared
+    exactly. Set pairs then expand to the record pairs of their members, and records sharing one
+    set pair up with similarity 1.
     """
     t_num, t_den = threshold_num, threshold_den
     words = (
-        fingerprints.select(*KEY, F.array_distinct(title_words("title")).alias("words"))
+        fingerprints.select(*KEY, F.array_sort(F.array_distinct(title_words("title"))).alias("words"))
         .filter(F.size("words") >= 3)
     )
-    tokens = words.select(*KEY, F.explode("words").alias("word"))
+    # Words are runs of letters and digits, so a control character cannot occur inside one.
+    keyed = words.withColumn("set_id", F.sha2(F.array_join("words", "\u0001"), 256))
+    members = keyed.select("set_id", *KEY)
+    sets = keyed.groupBy("set_id").agg(F.first("words").alias("words"))
+
+    tokens = sets.select("set_id", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     ordered = (
         tokens.join(freq, "word")
-        .groupBy(*KEY)
+        .groupBy("set_id")
         .agg(F.array_sort(F.collect_list(F.struct("freq", "word"))).alias("ranked"))
-        .select(*KEY, F.transform("ranked", lambda x: x["word"]).alias("words"))
+        .select("set_id", F.transform("ranked", lambda x: x["word"]).alias("words"))
         .withColumn("n", F.size("words"))
     )
     # Prefix length |s| - ceil(t*|s|) + 1, in integer arithmetic.
     prefix_len = F.col("n") - F.floor((F.col("n") * t_num + (t_den - 1)) / t_den) + 1
-    prefixes = ordered.select(
-        *KEY, "n", F.explode(F.slice("words", 1, prefix_len.cast("int"))).alias("word")
-    )
-    a = prefixes.select(
-        F.col("shard_id").alias("shard_id_a"), F.col("item_id").alias("item_id_a"), F.col("n").alias("n_a"), "word"
-    )
-    b = prefixes.select(
-        F.col("shard_id").alias("shard_id_b"), F.col("item_id").alias("item_id_b"), F.col("n").alias("n_b"), "word"
-    )
-    smaller = (F.col("shard_id_a") < F.col("shard_id_b")) | (
-        (F.col("shard_id_a") == F.col("shard_id_b")) & (F.col("item_id_a") < F.col("item_id_b"))
-    )
+    prefixes = ordered.select("set_id", "n", F.explode(F.slice("words", 1, prefix_len.cast("int"))).alias("word"))
+    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "word")
+    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "word")
     # Length filter: t * max(|a|, |b|) <= min(|a|, |b|).
     lengths_ok = (F.least("n_a", "n_b") * t_den) >= (F.greatest("n_a", "n_b") * t_num)
     candidates = (
-        a.join(b, "word")
-        .filter(smaller & lengths_ok)
-        .select("shard_id_a", "item_id_a", "shard_id_b", "item_id_b")
-        .distinct()
-    )
-    wa = ordered.select(F.col("shard_id").alias("shard_id_a"), F.col("item_id").alias("item_id_a"), F.col("words").alias("wa"))
-    wb = ordered.select(F.col("shard_id").alias("shard_id_b"), F.col("item_id").alias("item_id_b"), F.col("words").alias("wb"))
-    scored = candidates.join(wa, ["shard_id_a", "item_id_a"]).join(wb, ["shard_id_b", "item_id_b"]).select(
-        "shard_id_a", "item_id_a", "shard_id_b", "item_id_b",
+        a.join(b, "word").filter((F.col("set_a") < F.col("set_b")) & lengths_ok).select("set_a", "set_b").distinct()
+    )
+    wa = ordered.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"))
+    wb = ordered.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"))
+    scored = candidates.join(wa, "set_a").join(wb, "set_b").select(
+        "set_a", "set_b",
         F.size(F.array_intersect("wa", "wb")).alias("inter"),
         F.size(F.array_union("wa", "wb")).alias("union"),
     )
-    return scored.filter(F.col("inter") * t_den >= F.col("union") * t_num).select(
-        "shard_id_a", "item_id_a", "shard_id_b", "item_id_b",
-        (F.col("inter") / F.col("union")).cast("double").alias("similarity"),
+    similar_sets = scored.filter(F.col("inter") * t_den >= F.col("union") * t_num).select(
+        "set_a", "set_b", (F.col("inter") / F.col("union")).cast("double").alias("similarity")
+    )
+
+    ma = members.select(F.col("set_id").alias("set_a"), F.col("shard_id").alias("s1"), F.col("item_id").alias("i1"))
+    mb = members.select(F.col("set_id").alias("set_b"), F.col("shard_id").alias("s2"), F.col("item_id").alias("i2"))
+    across = similar_sets.join(ma, "set_a").join(mb, "set_b").select("s1", "i1", "s2", "i2", "similarity")
+    same = (
+        ma.join(mb, F.col("set_a") == F.col("set_b"))
+        .filter((F.col("s1") < F.col("s2")) | ((F.col("s1") == F.col("s2")) & (F.col("i1") < F.col("i2"))))
+        .select("s1", "i1", "s2", "i2", F.lit(1.0).alias("similarity"))
+    )
+    first = (F.col("s1") < F.col("s2")) | ((F.col("s1") == F.col("s2")) & (F.col("i1") < F.col("i2")))
+    return across.unionByName(same).select(
+        F.when(first, F.col("s1")).otherwise(F.col("s2")).alias("shard_id_a"),
+        F.when(first, F.col("i1")).otherwise(F.col("i2")).alias("item_id_a"),
+        F.when(first, F.col("s2")).otherwise(F.col("s1")).alias("shard_id_b"),
+        F.when(first, F.col("i2")).otherwise(F.col("i1")).alias("item_id_b"),
+        "similarity",
     )
 
 

@@ -54,7 +54,9 @@ def test_near_duplicate_titles_exact_above_threshold(spark, odd_dir, records):
         j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         if j >= 0.9:
             must.add((*a, *b))
-    got = {(r.shard_id_a, r.item_id_a, r.shard_id_b, r.item_id_b): r.similarity for r in jobs.near_duplicate_titles(spark, odd_dir).collect()}
+    rows = jobs.near_duplicate_titles(spark, odd_dir).collect()
+    got = {(r.shard_id_a, r.item_id_a, r.shard_id_b, r.item_id_b): r.similarity for r in rows}
+    assert len(got) == len(rows)
     assert must <= set(got)
     for (sa, ia, sb, ib), sim in got.items():
         exact = len(sets[(sa, ia)] & sets[(sb, ib)]) / len(sets[(sa, ia)] | sets[(sb, ib)])
@@ -137,3 +139,24 @@ def test_creator_name_variants(spark, odd_dir):
         if len(ids) >= 2:
             want.append((s, key, len(ids), min(ids), len({(r.first_name, r.last_name) for r in rs})))
     assert bag(jobs.creator_name_variants(spark, odd_dir).collect()) == bag(want)
+
+
+def test_near_duplicate_titles_with_a_hot_title(spark):
+    from folioflow.operators.dedup import near_duplicate_titles
+
+    # Made-up titles: one repeated on many records in several forms, near variants, short and empty ones.
+    base = "Deep learning for protein structure prediction in cells"
+    titles = [base] * 12 + [base.upper() + "!", base.replace(" ", "  "), base + " prediction"]
+    titles += [base.replace("cells", "tissues"), base + " revisited", "deep learning", "", None, "cells in deep for"]
+    titles += ["Ocean currents and climate over the last century"] * 3
+    rows = [(1 + i % 3, 100 + i, t) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, "shard_id INT, item_id BIGINT, title STRING")
+    sets = {(s, i): set(words_of(t)) for s, i, t in rows if t is not None and len(set(words_of(t))) >= 3}
+    got_rows = near_duplicate_titles(df).collect()
+    got = {(r.shard_id_a, r.item_id_a, r.shard_id_b, r.item_id_b): r.similarity for r in got_rows}
+    assert len(got) == len(got_rows)
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.9:
+            assert got.pop((*a, *b)) == pytest.approx(j, abs=1e-12)
+    assert all(sim >= 0.7 for sim in got.values())
