@@ -155,13 +155,10 @@ def run_summary(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),
     )
-    # Every run is reported for every live shard: attach the bounded live-shard list to each run.
-    shard_list = live.agg(F.collect_list("shard_id").alias("shards"))
-    grid = (
-        receipts.select("run_id").distinct()
-        .crossJoin(F.broadcast(shard_list))
-        .select("run_id", F.explode("shards").alias("shard_id"))
-    )
+    # Every run is reported for every live shard: the bounded live-shard list is a scalar
+    # sub-query, exploded beside each run.
+    shard_list = live.agg(F.collect_list("shard_id")).scalar()
+    grid = receipts.select("run_id").distinct().select("run_id", F.explode(shard_list).alias("shard_id"))
     out = grid.join(per, ["run_id", "shard_id"], "left")
     return out.select(
         "run_id",

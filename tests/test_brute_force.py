@@ -160,3 +160,17 @@ def test_near_duplicate_titles_with_a_hot_title(spark):
         if j >= 0.9:
             assert got.pop((*a, *b)) == pytest.approx(j, abs=1e-12)
     assert all(sim >= 0.7 for sim in got.values())
+
+
+def test_top_creators_per_shard_on_a_hot_shard(spark):
+    from folioflow.operators.reports import top_creators_per_shard
+
+    # Made-up counts: one shard with many creators and heavy ties, one small shard, zero counts.
+    rows = [(1, c, f"F{c}", f"L{c}", (c * 7) % 13) for c in range(1, 400)]
+    rows += [(2, 5, "A", "B", 3), (2, 9, "C", None, 3), (2, 11, None, None, 0)]
+    counts = spark.createDataFrame(rows, "shard_id INT, creator_id BIGINT, first_name STRING, last_name STRING, n_items BIGINT")
+    want = []
+    for shard in (1, 2):
+        ranked = sorted((r for r in rows if r[0] == shard and r[4] > 0), key=lambda r: (-r[4], r[1]))[:10]
+        want += [(shard, i + 1, c, f, last, n) for i, (_, c, f, last, n) in enumerate(ranked)]
+    assert bag(top_creators_per_shard(counts, buckets=8).collect()) == bag(want)
