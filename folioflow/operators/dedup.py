@@ -23,16 +23,23 @@ def title_fingerprints(records: DataFrame) -> DataFrame:
 
 
 def duplicate_title_groups(fingerprints: DataFrame) -> DataFrame:
-    """Fingerprints shared by two or more records, with their members in key order."""
+    """Fingerprints shared by two or more records, with their members in key order.
+
+    ``fingerprints`` has one row per record, so records are counted with ``count`` and shards are
+    read off the member list. Only the raw titles need a distinct count, and with a single
+    distinct aggregate Spark does not expand every row once per distinct column before the shuffle.
+    """
     fp = fingerprints.filter(F.col("fingerprint").isNotNull())
     agg = fp.groupBy("fingerprint").agg(
-        F.count_distinct("shard_id", "item_id").alias("n_items"),
-        F.count_distinct("shard_id").alias("n_shards"),
+        F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("title").alias("n_titles"),
-        F.array_sort(F.collect_set(F.struct("shard_id", "item_id"))).alias("m"),
+        F.array_sort(F.collect_list(F.struct("shard_id", "item_id"))).alias("m"),
     )
     return agg.filter(F.col("n_items") >= 2).select(
-        "fingerprint", "n_items", "n_shards", "n_titles",
+        "fingerprint",
+        "n_items",
+        F.size(F.array_distinct(F.transform("m", lambda x: x["shard_id"]))).cast("long").alias("n_shards"),
+        "n_titles",
         F.transform("m", lambda x: F.concat_ws(":", x["shard_id"].cast("string"), x["item_id"].cast("string"))).alias("members"),
     )
 
