@@ -8,14 +8,29 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_titles(fingerprints: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct fingerprints per live shard and overall (shard_id NULL), via HyperLogLog++."""
+# HyperLogLog sketch size: 2^16 registers, a relative standard error of about 0.4%.
+HLL_LG_K = 16
+
+
+def approx_distinct_titles(fingerprints: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct fingerprints per live shard and overall (shard_id NULL).
+
+    Each shard's fingerprints go into one HyperLogLog sketch; the overall estimate merges the
+    shard sketches, so the records are aggregated once and never re-read for the total.
+    """
     fp = fingerprints.filter(F.col("fingerprint").isNotNull())
-    agg = fp.rollup("shard_id").agg(
+    per_shard = fp.groupBy("shard_id").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("fingerprint", rsd).alias("est"),
+        F.hll_sketch_agg("fingerprint", lg_k).alias("sketch"),
     )
-    return agg.select("shard_id", "n_records", F.least("est", "n_records").alias("approx_distinct"))
+    total = per_shard.agg(
+        F.lit(None).cast("int").alias("shard_id"),
+        F.sum("n_records").alias("n_records"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    ).filter(F.col("n_records").isNotNull())
+    both = per_shard.unionByName(total)
+    est = F.hll_sketch_estimate("sketch")
+    return both.select("shard_id", F.col("n_records").cast("long"), F.least(est, "n_records").cast("long").alias("approx_distinct"))
 
 
 def approx_author_bytes_quantiles(authors: DataFrame, accuracy: int = 10_000) -> DataFrame:
