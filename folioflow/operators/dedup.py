@@ -45,10 +45,14 @@ def duplicate_title_groups(fingerprints: DataFrame) -> DataFrame:
 
 
 def doi_collisions(records: DataFrame) -> DataFrame:
-    """Case-insensitive DOIs carried by two or more records across live shards."""
+    """Case-insensitive DOIs carried by two or more records across live shards.
+
+    ``records`` has one row per record, so records are counted with ``count``; the shard count is
+    the only distinct aggregate.
+    """
     keyed = records.select(*KEY, doi_key(extract_doi("doi")).alias("doi_key")).filter(F.col("doi_key").isNotNull())
     agg = keyed.groupBy("doi_key").agg(
-        F.count_distinct("shard_id", "item_id").alias("n_items"),
+        F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("shard_id").alias("n_shards"),
         F.min(F.struct("shard_id", "item_id")).alias("first"),
     )
