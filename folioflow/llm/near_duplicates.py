@@ -10,11 +10,11 @@ Large groups of copies stay affordable:
 * documents with equal sets are one node from the start;
 * in each table a node first meets only one centre, so a group costs as many checks as it has
   members, not pairs;
-* nodes that are still in different components after that meet each other, unless the shingles
-  that no other candidate holds already rule the link out.
+* sets that share a key and are still in different components after that meet each other only if
+  they share one of their rarest shingles early enough to reach the similarity at all.
 
-No candidate is dropped: pairs are left out only where they are connected already or can't reach
-the similarity.
+No possible link is dropped: pairs are left out only where they are connected already or provably
+too different.
 """
 
 from __future__ import annotations
@@ -136,6 +136,44 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "x").join(y, "y").filter(_reaches(common, F.size("xs"), F.size("ys"), percent)).select("x", "y")
 
 
+def _pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of different components whose sets may reach the similarity.
+
+    ``sets`` has node, component and shingles. With shingles ordered from rare to common, two sets
+    that are similar enough share one among the first of each, and what lies behind the first shared
+    one must suffice for the rest.
+    """
+    sets = sets.select("node", "component", F.size("shingles").alias("n"), "shingles")
+    each = sets.select("node", "component", "n", F.explode("shingles").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    early = (100 - percent) * F.col("n") / 100 + 1
+    ranked = (
+        each.join(holders, "shingle").groupBy("node", "component", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+        # Shingles that no other set holds come first in order and match nothing.
+        .withColumn("alone", F.col("n") - F.size("common"))
+        .filter(F.col("alone") < early)
+        .select("node", "component", "n", "alone", F.posexplode(F.slice("common", F.lit(1), F.ceil(early - F.col("alone")).cast("int"))).alias("at", "s"))
+        .select("node", "component", "n", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
+    )
+    ranked = materialise(ranked, "rare-shingles")
+    # All but the holders in a shingle's largest component meet every other holder.
+    main = (
+        ranked.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+        .filter("components > 1").select("shingle", "main")
+    )
+    mixed = ranked.join(main, "shingle")
+    o, p = mixed.filter("component != main").alias("o"), mixed.alias("p")
+    met_once = (F.col("p.component") == F.col("p.main")) | (F.col("o.component") > F.col("p.component"))
+    return (
+        o.join(p, "shingle")
+        .filter((F.col("o.component") != F.col("p.component")) & met_once)
+        .filter(_reaches(F.least("o.left", "p.left"), F.col("o.n"), F.col("p.n"), percent))
+        .select(F.least("o.node", "p.node").alias("x"), F.greatest("o.node", "p.node").alias("y")).distinct()
+    )
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     group = links.select(F.col("x").alias("node"), F.col("y").alias("group"))
     return connected_components(nodes, group.union(links.select("y", "y")))
@@ -165,48 +203,29 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select("node", "n", "i", "l", F.posexplode("right").alias("j", "r"))
         .select(F.xxhash64("i", "l", "j", "r").alias("key"), "node", "n")
     )
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     met = materialise(keys.join(shared, "key"), "shared-keys")
 
-    # Full sets of the candidates, and how many shingles each has that no other candidate holds.
     candidates = met.select(F.col("node").alias("doc_id")).distinct()
     full = materialise(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), shingles("text").alias("shingles")),
         "candidate-sets",
     )
-    own = (
-        full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node")).filter("holders = 1")
-        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    )
-    able = met.join(own, "node", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
-    able = materialise(able.filter(100 * F.col("most") >= percent * F.col("n")).select("key", "node", "n", "most"), "able-keys")
-
-    def possible(x: str, y: str) -> Column:
-        return _reaches(F.least(f"{x}.most", f"{y}.most"), F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
-
-    # The centre of a table's group is the member with the smallest share of shingles of its own.
-    centre = able.groupBy("key").agg(
-        F.min(F.struct((1 - F.col("most") / F.col("n")).alias("alone"), "node", "n", "most")).alias("c")
-    ).select("key", "c.node", "c.n", "c.most")
+    # The centre of a table's group is the member that meets the most others over all tables.
+    company = met.groupBy("node").agg(F.sum("members").alias("company"))
+    centre = met.join(company, "node").groupBy("key").agg(F.max_by(F.struct("node", "n"), F.struct("company", "node")).alias("c"))
     first = materialise(
-        able.alias("m").join(centre.alias("c"), "key").filter((F.col("m.node") != F.col("c.node")) & possible("m", "c"))
-        .select(F.col("m.node").alias("x"), F.col("c.node").alias("y")).distinct(),
+        met.join(centre, "key").filter((F.col("node") != F.col("c.node")) & _reaches(F.least("n", "c.n"), F.col("n"), F.col("c.n"), percent))
+        .select(F.col("node").alias("x"), F.col("c.node").alias("y")).distinct(),
         "centre-pairs",
     )
     links = materialise(_confirm(first, full, percent), "centre-links")
-    nodes = able.select("node").distinct()
-    labelled = able.join(_components(nodes, links), "node")
+    nodes = met.select("node").distinct()
+    labelled = materialise(met.select("key", "node").join(_components(nodes, links), "node"), "labelled-keys")
     split = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-    open_ = materialise(labelled.join(split.filter("least < greatest"), "key").drop("greatest"), "open-keys")
-    # Every pair of two components has a member outside the table's first component.
-    outside, anyone = open_.filter("component != least").alias("o"), open_.alias("p")
-    rest = (
-        outside.join(anyone, "key")
-        .filter((F.col("o.component") > F.col("p.component")) & possible("o", "p"))
-        .select(F.col("o.node").alias("x"), F.col("p.node").alias("y")).distinct()
-    )
+    apart = labelled.join(split.filter("least < greatest"), "key", "left_semi").select("node", "component").distinct()
+    rest = _pairs_by_rare_shingles(full.join(apart, "node"), percent)
     more = materialise(_confirm(rest, full, percent), "other-links")
     found = _components(nodes, links.union(more)).filter("node != component")
     return (
