@@ -45,7 +45,7 @@ _LATIN_WORD = re.compile(
 class ByteLevelEncoder:
     """The tokenizers library for byte-level files, with the ids of words met before kept at hand."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -180,5 +180,6 @@ def read_token_files(manifest: DataFrame, batch_tokens: int = 2_000_000) -> Data
                 )
                 at = to
 
-    spread = manifest.select("path", "width", "base").repartition(F.col("path"))
+    # A fixed number of tasks: the manifest is so small that Spark would read all files in one.
+    spread = manifest.select("path", "width", "base").repartition(max(1, manifest.count()), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
