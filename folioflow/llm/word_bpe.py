@@ -113,7 +113,7 @@ def _byte_symbols() -> list[str]:
 class WordBpe:
     """Encoder and decoder for one tokenizer file (given as its JSON text)."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
         spec = json.loads(tokenizer_json)
