@@ -142,7 +142,7 @@ def co_train(text_x: np.ndarray, metadata_x: np.ndarray, y: np.ndarray, rounds:
         used = [i for i in used if i not in wrong]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> QualityModel:
     """Fit on at most ``max_rows`` labelled documents (labels: doc_id, quality 0/1)."""
     rows = labelled_sample(docs, labels, "quality", ["text", *METADATA], max_rows)
     return co_train(

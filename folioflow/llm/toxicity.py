@@ -13,7 +13,6 @@ of the words are telling ones is graded more severe than one with few.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -47,29 +46,39 @@ class OrdinalModel(NamedTuple):
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - scores[:, None], -50, 50)))
 
 
-def fit_ordinal(texts: list[str], grades: list[int], l1: float = 5e-4, steps: int = 500, min_texts: int = 5) -> OrdinalModel:
+class Sample(NamedTuple):
+    """Features of a sample's texts by number; text i holds numbers[ends[i] - sizes[i] : ends[i]]."""
+
+    names: list[str]
+    numbers: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def of(texts: list[str]) -> Sample:
+        known: dict[str, int] = {}
+        numbers = [np.array([known.setdefault(f, len(known)) for f in features(t)], np.int32) for t in texts]
+        return Sample(list(known), np.concatenate([np.zeros(0, np.int32), *numbers]), np.array([len(n) for n in numbers], np.int64))
+
+
+def fit_ordinal(sample: Sample, grades: list[int], l1: float = 5e-4, steps: int = 500, min_texts: int = 5) -> OrdinalModel:
     """Fit shared weights and ordered thresholds by proximal gradient steps.
 
     Grades are 0, 1, ... in order of severity. Features of fewer than ``min_texts`` texts, and those
-    about as frequent in texts of grade 0 as in the others, are left out. A sample without two different grades gives a model that calls everything grade 0.
+    about as frequent in texts of grade 0 as in the others, are left out. A sample without two
+    different grades gives a model that calls everything grade 0.
     """
     y = np.array(grades, int)
     if len(set(grades)) < 2:
         return OrdinalModel({}, (50.0,))
-    found = [features(t) for t in texts]
-    counts = Counter(f for fs in found for f in fs)
-    severe = Counter(f for fs, g in zip(found, grades) if g for f in fs)
+    rows = np.repeat(np.arange(len(y)), sample.sizes)
+    counts = np.bincount(sample.numbers, minlength=len(sample.names))
+    severe = np.bincount(sample.numbers[y[rows] > 0], minlength=len(sample.names))
     part = (y > 0).mean()
-
-    def telling(f: str, n: int) -> bool:
-        """More than three standard deviations from the count expected by chance."""
-        return n >= min_texts and abs(severe[f] - part * n) > 3 * (n * part * (1 - part)) ** 0.5
-
-    names = sorted(f for f, n in counts.items() if telling(f, n))
-    at = {f: i for i, f in enumerate(names)}
-    cols = [np.fromiter((at[f] for f in fs if f in at), np.int64) for fs in found]
-    rows = np.repeat(np.arange(len(texts)), [len(c) for c in cols])
-    cols = np.concatenate(cols)
+    # Telling: more than three standard deviations from the count expected by chance.
+    telling = (counts >= min_texts) & (np.abs(severe - part * counts) > 3 * (counts * part * (1 - part)) ** 0.5)
+    names = [sample.names[i] for i in np.flatnonzero(telling)]
+    used = telling[sample.numbers]
+    rows, cols = rows[used], (np.cumsum(telling) - 1)[sample.numbers[used]]
     # Common features get smaller steps, so none of them overshoots.
     step = 4.0 / (1 + np.bincount(cols, minlength=len(names)) ** 0.5)
     k = np.arange(y.max())
@@ -80,7 +89,7 @@ def fit_ordinal(texts: list[str], grades: list[int], l1: float = 5e-4, steps: in
     weight = np.where(above > 0, 0.5 / share, 0.5 / (1 - share)) / len(y)
     w = np.zeros(len(names))
     for _ in range(steps):
-        score = np.bincount(rows, weights=w[cols], minlength=len(texts))
+        score = np.bincount(rows, weights=w[cols], minlength=len(y))
         p = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50)))
         error = weight * (p - above)
         gradient = np.bincount(cols, weights=error.sum(1)[rows], minlength=len(names))
@@ -90,16 +99,18 @@ def fit_ordinal(texts: list[str], grades: list[int], l1: float = 5e-4, steps: in
     return OrdinalModel({f: float(v) for f, v in zip(names, w) if v}, tuple(map(float, thresholds)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> OrdinalModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> OrdinalModel:
     """Fit on at most ``max_rows`` labelled documents (labels: doc_id, toxic 0/1; docs: doc_id, text)."""
     rows = labelled_sample(docs, labels, "toxic", ["text"], max_rows)
-    texts, toxic = [r.text or "" for r in rows], [int(r._label) for r in rows]
-    first = fit_ordinal(texts, toxic)
-    telling = {f for f, v in first.weights.items() if v > 0}
-    share = [len(telling & fs) / (1 + len(fs)) for fs in map(features, texts)]
-    guilty = [s for s, t in zip(share, toxic) if t]
-    middle = float(np.median(guilty)) if guilty else 0.0
-    return fit_ordinal(texts, [t + (t and s > middle) for s, t in zip(share, toxic)])
+    toxic = np.array([int(r._label) for r in rows], int)
+    sample = Sample.of([r.text or "" for r in rows])
+    first = fit_ordinal(sample, toxic.tolist())
+    telling = np.array([first.weights.get(f, 0) > 0 for f in sample.names], bool)
+    ends = np.cumsum(sample.sizes)
+    upto = np.r_[0, np.cumsum(telling[sample.numbers])] if len(sample.names) else np.zeros(1, int)
+    share = (upto[ends] - upto[ends - sample.sizes]) / (1 + sample.sizes)
+    middle = np.median(share[toxic > 0]) if toxic.any() else 0.0
+    return fit_ordinal(sample, (toxic + (toxic.astype(bool) & (share > middle))).tolist())
 
 
 def toxicity_grades(spark: SparkSession, model: OrdinalModel):

@@ -15,11 +15,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +114,8 @@ class WordBpe:
     """Encoder and decoder for one tokenizer file (given as its JSON text)."""
 
     def __init__(self, tokenizer_json: str, max_words: int = 300_000):
-        from tokenizers import Tokenizer
-
         spec = json.loads(tokenizer_json)
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         vocab = spec["model"]["vocab"]
         suffix = spec["model"]["end_of_word_suffix"] or ""
         self.table = MergeTable(vocab, spec["model"]["merges"])
@@ -125,8 +123,6 @@ class WordBpe:
         self.last_byte_ids = np.array([vocab[s + suffix] for s in _byte_symbols()], np.int64)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.known: dict[str, bytes] = {}
         self.max_words = max_words
 
@@ -144,9 +140,12 @@ class WordBpe:
                 counts.append(len(ids[-1]) // 4)
         return np.frombuffer(b"".join(ids), np.int32), np.array(counts, np.int64)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' texts joined by spaces, as a tokenizer file without a decoder asks for."""
-        return " ".join(map(self.names.__getitem__, ids))
+    @cached_property
+    def tokenizer(self):
+        """The tokenizers library's own tokenizer, for texts beyond Latin-1."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
 
     def _words(self, text: str) -> list[str]:
         """Normalised words of a text, with special tokens as they stand."""
@@ -182,6 +181,25 @@ def _loaded(tokenizer_json: str) -> WordBpe:
     return WordBpe(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def _token_names(tokenizer_json: str) -> pa.Array:
+    spec = json.loads(tokenizer_json)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)])
+
+
+def decode_ids(ids: pa.Array, names: pa.Array, slice_rows: int = 500) -> pa.Array:
+    """Each list of ids as its tokens' texts joined by spaces, which is what a tokenizer file without
+    a decoder asks for."""
+    parts = [pa.array([], pa.string())]
+    for at in range(0, len(ids), slice_rows):
+        some = ids.slice(at, slice_rows)
+        lengths = pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)
+        tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), names.take(some.flatten()))
+        parts.append(pc.if_else(some.is_valid(), pc.binary_join(tokens, " "), None))
+    return pa.concat_arrays(parts)
+
+
 def word_bpe(spark: SparkSession, tokenizer_file: str):
     """Functions ``(encode, decode)`` over columns for the tokenizer in ``tokenizer_file``.
 
@@ -201,10 +219,9 @@ def word_bpe(spark: SparkSession, tokenizer_file: str):
         ends = np.r_[0, np.cumsum(counts)].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        bpe = _loaded(model.value)
-        return pd.Series([None if i is None else bpe.decode(i.tolist()) for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return decode_ids(ids, _token_names(model.value))
 
     return encode, decode
 
