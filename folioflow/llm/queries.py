@@ -17,8 +17,8 @@ from folioflow.llm.url_filter import Rule, judge_urls
 from folioflow.llm.vector_search import nearest_vectors
 from folioflow.llm.word_bpe import ids_digest, word_bpe
 
-# Clean documents score far below even odds, and toxic ones with few telling words not far above.
-TOXIC_FROM = 0.2
+# Clean documents score far below even odds; toxic ones with few telling words come just under them.
+TOXIC_FROM = 0.35
 GOOD_FROM = 0.5
 
 URL_RULES = [

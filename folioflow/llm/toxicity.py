@@ -13,6 +13,7 @@ of the words are telling ones is graded more severe than one with few.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +25,18 @@ from folioflow.llm.labelled import labelled_sample
 from folioflow.llm.words import in_slices
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_STEMS = (4, 5, 6)
+_STEMS = (4, 7)
 
 
 def features(text: str) -> set[str]:
-    """Distinct lower-case words, and their first four to six letters marked with a hyphen."""
+    """Distinct lower-case words, their first letters marked with a hyphen, and with two hyphens the
+    first letters that several of the words share."""
     words = set(_LETTERS.findall(text.lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in _STEMS))
+    stems = [w[:n] + "-" for n in _STEMS for w in words if len(w) > n]
+    found = set(stems)
+    if len(found) < len(stems):
+        found.update(s + "-" for s, n in Counter(stems).items() if n > 1)
+    return found | words
 
 
 class OrdinalModel(NamedTuple):
