@@ -26,8 +26,8 @@ ISBN_PATTERN = "(?:^| )([0-9X]{10}|[0-9]{13})(?: |$)"
 PMID_PATTERN = "PMID:[" + WHITESPACE + "]([0-9]{1,9})"
 PMCID_PATTERN = "PMCID:[" + WHITESPACE + "](PMC[0-9]{1,9})"
 YEAR_PATTERN = "([0-9]{4})"
-BLANK_PATTERN = "^[" + WHITESPACE + "]*$"
-TRIM_PATTERN = "^[" + WHITESPACE + "]+|[" + WHITESPACE + "]+$"
+BLANK_PATTERN = "^[" + WHITESPACE + "]*\\z"
+TRIM_PATTERN = "^[" + WHITESPACE + "]+|[" + WHITESPACE + "]+\\z"
 
 # Prefixes of the index's identifier list, in list order.
 IDENTIFIER_PREFIXES = ("doi:", "isbn:", "pmid:", "pmcid:")

@@ -40,7 +40,7 @@ AUTHOR_BYTE_CAP = 2048
 
 def live_records(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct item rows of live shards whose type can become a document."""
-    return on_live_shards(distinct_items(items), catalog).filter(is_record_type())
+    return distinct_items(on_live_shards(items.filter(is_record_type()), catalog))
 
 
 def stored_pdfs(attachments: DataFrame, mime: str = PDF_MIME) -> DataFrame:
@@ -158,6 +158,7 @@ def assemble_records(
     incremental run only pivots the rows of changed items. ``parents`` replaces the item rows the
     records come from (a stream's micro-batch); PDF times are still looked up in ``lib.items``.
     """
+    lib = lib.on_live_shards()
     recs = restrict_to(live_records(lib.items if parents is None else parents, lib.catalog), keys)
     piv = pivot_fields(lib.fields, keys).filter(F.col("title").isNotNull())
     out = recs.join(piv, KEY)

@@ -50,16 +50,6 @@ def json_batches(docs: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
-def write_batch_files(batches: DataFrame, path: str) -> None:
-    """Write each body as text, one folder per shard (the target must not exist yet)."""
-    (
-        batches.select("shard_id", "body")
-        .write.mode("errorifexists")
-        .partitionBy("shard_id")
-        .text(path)
-    )
-
-
 class HttpTransport:
     """POST a JSON body to the index service; any non-2xx status fails the batch."""
 

@@ -57,8 +57,3 @@ def document_rows(lib, keys: DataFrame | None = None, parents: DataFrame | None
 def full_feed(lib) -> DataFrame:
     """Every document a first run would send, one per record of a live shard."""
     return document_rows(lib).select(*DOCUMENT_COLUMNS)
-
-
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as a table partitioned by shard (the target must not exist yet)."""
-    docs.write.mode("errorifexists").partitionBy("shard_id").parquet(path)

@@ -9,6 +9,7 @@ from folioflow import KEY
 from folioflow.functions.text import is_blank
 from folioflow.operators.assemble import PDF_MIME
 from folioflow.operators.common import distinct_items, guarded_broadcast, is_record_type
+from folioflow.session import write_by_shard
 
 
 def _item_keys(items: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def dangling_creator_links(links: DataFrame, creators: DataFrame) -> DataFrame:
     )
 
 
-def write_split(clean: DataFrame, quarantined: DataFrame, path: str) -> None:
-    """Write clean rows to ``path/clean`` and quarantined rows to ``path/quarantine``."""
-    clean.write.mode("errorifexists").partitionBy("shard_id").parquet(f"{path}/clean")
-    quarantined.write.mode("errorifexists").partitionBy("shard_id").parquet(f"{path}/quarantine")
+def write_split(clean: DataFrame, quarantined: DataFrame, path: str) -> DataFrame:
+    """Write clean rows to ``path/clean`` and quarantined rows to ``path/quarantine``; returns the latter."""
+    write_by_shard(clean, f"{path}/clean")
+    return write_by_shard(quarantined, f"{path}/quarantine")
 
 
 def orphan_attachments(attachments: DataFrame, items: DataFrame) -> DataFrame:

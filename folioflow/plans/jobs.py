@@ -7,14 +7,18 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.functions import text
 from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, quality, reports, sketches
+from folioflow.plans.run import checkpoint_store, current_checkpoints
 from folioflow.plans.run import run_feed as _run_feed
-from folioflow.session import checkpoint_root, new_work_dir
+from folioflow.session import checkpoint_root, new_work_dir, write_by_shard
 from folioflow.sources import staging
 from folioflow.sources.tables import SCHEMAS, load_library
 from folioflow.sources.versioned import VersionedTable
@@ -104,7 +108,8 @@ def isbn_checksum_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- feeds and runs --------------------------------------------------------------------------
 
 def full_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.full_feed(_lib(spark, source_dir))
+    """Every document of a first run, written as a table partitioned by shard."""
+    return write_by_shard(feed.full_feed(_lib(spark, source_dir)), new_work_dir(spark, "full-feed"))
 
 
 def resolve_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,6 +117,12 @@ def resolve_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.resolve_checkpoints(lib.catalog, lib.checkpoints)
 
 
+def _with_stored_marks(spark: SparkSession, source_dir: str, state_dir: str | None):
+    """The library with the newest marks that scheduled runs stored in ``state_dir``, if any."""
+    lib = _lib(spark, source_dir)
+    return lib.with_checkpoints(current_checkpoints(spark, lib, state_dir)) if state_dir else lib
+
+
 def _marks(lib):
     return incremental.resolve_checkpoints(lib.catalog, lib.checkpoints)
 
@@ -132,16 +143,21 @@ def changed_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return incremental.incremental_feed(_lib(spark, source_dir))
+    """The documents of a scheduled run, written as a table partitioned by shard."""
+    docs = incremental.incremental_feed(_lib(spark, source_dir))
+    return write_by_shard(docs, new_work_dir(spark, "incremental-feed"))
 
 
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.high_water_marks(incremental.incremental_rows(_lib(spark, source_dir)))
 
 
-def advance_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Marks after a run in which every live shard was delivered, stored as a new version."""
-    lib = _lib(spark, source_dir)
+def advance_checkpoints(
+    spark: SparkSession, source_dir: str, failed_shards: Sequence[int] = (), state_dir: str | None = None
+) -> DataFrame:
+    """Marks after a run in which all live shards but ``failed_shards`` were delivered, stored as a new
+    version of the marks in ``state_dir``, the folder that scheduled runs keep their state in."""
+    lib = _with_stored_marks(spark, source_dir, state_dir)
     marks = _marks(lib)
     hw = incremental.high_water_marks(incremental.incremental_rows(lib, marks))
     new_marks = (
@@ -150,8 +166,9 @@ def advance_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(hw.select("shard_id", F.col("high_water").alias("doc_mark")), "shard_id", "left")
         .select("shard_id", F.greatest("high_water", "doc_mark").alias("new_mark"))
     )
-    out = incremental.advance_checkpoints(lib.checkpoints, lib.catalog, new_marks)
-    store = VersionedTable(spark, new_work_dir(spark, "checkpoints"))
+    failed = spark.createDataFrame([(s,) for s in failed_shards], "shard_id int")
+    out = incremental.advance_checkpoints(lib.checkpoints, lib.catalog, new_marks, failed)
+    store = checkpoint_store(spark, state_dir or new_work_dir(spark, "checkpoints"))
     store.write(out.coalesce(1))
     return store.read(SCHEMAS["checkpoints"])
 
@@ -181,8 +198,7 @@ def json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request bodies of a first run, also written as files per shard."""
     batches = delivery.json_batches(feed.full_feed(_lib(spark, source_dir)))
     path = new_work_dir(spark, "batches")
-    batches.write.mode("errorifexists").partitionBy("shard_id").parquet(path)
-    return spark.read.parquet(path).select("shard_id", "batch_no", "n_docs", "first_item_id", "last_item_id", "body")
+    return write_by_shard(batches, path).select("shard_id", "batch_no", "n_docs", "first_item_id", "last_item_id", "body")
 
 
 def deliver_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,18 +210,22 @@ def deliver_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["index_receipts"]).parquet(f"{work}/receipts")
 
 
-def reset_shard_mark(spark: SparkSession, source_dir: str, shard_id: int = 7) -> DataFrame:
-    """Resend one shard in full: its documents, with its mark removed from a new checkpoint version."""
-    lib = _lib(spark, source_dir)
-    store = VersionedTable(spark, new_work_dir(spark, "checkpoints"))
+def reset_shard_mark(spark: SparkSession, source_dir: str, shard_id: int = 7, state_dir: str | None = None) -> DataFrame:
+    """Remove one shard's mark, so that the next run over ``state_dir`` sends it in full; returns the
+    documents which that run will send for it."""
+    lib = _with_stored_marks(spark, source_dir, state_dir)
+    store = checkpoint_store(spark, state_dir or new_work_dir(spark, "checkpoints"))
     store.write(lib.checkpoints.filter(F.col("shard_id") != F.lit(shard_id)).coalesce(1))
-    return feed.full_feed(lib).filter(F.col("shard_id") == F.lit(shard_id))
+    shard = lib.catalog.filter(F.col("shard_id") == F.lit(shard_id))
+    return feed.full_feed(replace(lib, catalog=shard))
 
 
 def replay_failed_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     lib = _lib(spark, source_dir)
     failed = delivery.last_failed_runs(lib.receipts, lib.catalog)
-    return incremental.incremental_feed(lib).join(failed, "shard_id")
+    marks = _marks(lib).join(failed.select("shard_id"), "shard_id", "left_semi")
+    lib = replace(lib, catalog=lib.catalog.join(failed.select("shard_id"), "shard_id", "left_semi"))
+    return incremental.incremental_feed(lib, marks).join(failed, "shard_id")
 
 
 # --- receipts --------------------------------------------------------------------------------
@@ -238,8 +258,7 @@ def orphan_field_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     lib = _lib(spark, source_dir)
     clean, bad = quality.split_orphan_fields(lib.fields, lib.items, lib.deletions)
     path = new_work_dir(spark, "field-quarantine")
-    quality.write_split(clean, bad, path)
-    return spark.read.parquet(f"{path}/quarantine").select("shard_id", "item_id", "field_id", "value", "logged_deleted")
+    return quality.write_split(clean, bad, path).select("shard_id", "item_id", "field_id", "value", "logged_deleted")
 
 
 def dangling_creator_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,8 +266,7 @@ def dangling_creator_links(spark: SparkSession, source_dir: str) -> DataFrame:
     lib = _lib(spark, source_dir)
     clean, bad = quality.split_dangling_links(lib.links, lib.creators)
     path = new_work_dir(spark, "link-quarantine")
-    quality.write_split(clean, bad, path)
-    return spark.read.parquet(f"{path}/quarantine").select(
+    return quality.write_split(clean, bad, path).select(
         "shard_id", "item_id", "creator_id", "creator_type_id", "order_index"
     )
 

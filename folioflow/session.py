@@ -69,15 +69,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but keeps column pruning and compression. The schema is
     declared on reading, so an empty result comes back as an empty table instead of failing.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_by_shard(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table partitioned by shard and read it back with its schema.
+
+    Rows are dealt by shard first, and large shards over several tasks, so the number of files
+    follows the amount of data rather than tasks times shards. An empty table reads back as empty.
+    """
+    df.hint("rebalance", "shard_id").write.mode("errorifexists").partitionBy("shard_id").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -107,6 +107,15 @@ class Library:
     def with_checkpoints(self, checkpoints: DataFrame) -> "Library":
         return Library(**{**self.__dict__, "checkpoints": checkpoints})
 
+    def on_live_shards(self) -> "Library":
+        """The same library with item, attribute, author and attachment rows of live shards only, so
+        that later joins and aggregations never move the others."""
+        from folioflow.operators.common import guarded_broadcast, live_shards
+
+        live = guarded_broadcast(live_shards(self.catalog))
+        tables = ("items", "fields", "creators", "links", "attachments")
+        return Library(**self.__dict__ | {t: getattr(self, t).join(live, "shard_id", "left_semi") for t in tables})
+
 
 def load_library(spark: SparkSession, root: str) -> Library:
     """Bind every source table under ``root``; nothing is read until an action runs."""

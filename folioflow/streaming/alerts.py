@@ -45,11 +45,7 @@ def start_failure_alerts(stream: DataFrame, work_dir: str, trigger: dict | None
         target = batch_folder(alerts_root, batch_id)
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
-        new = first_failures(batch)
-        if path_exists(spark, alerts_root):
-            raised = spark.read.parquet(alerts_root).select(*ALERT_KEY)
-            new = new.join(raised, ALERT_KEY, "left_anti")
-        write_once(new.select(*ALERT_COLUMNS), target)
+        write_once(first_failures(batch).select(*ALERT_COLUMNS), target)
 
     run_until_caught_up(
         lambda: stream.select(*SCHEMAS["index_receipts"].fieldNames())

@@ -38,7 +38,7 @@ def apply_item_changes(lib, store: VersionedTable, batch: DataFrame, batch_id: i
             *DOCUMENT_COLUMNS, F.greatest("batch_seen_at", "prior_seen_at").alias("last_seen_at")
         )
         merged = old.join(seen.select(*KEY), KEY, "left_anti").unionByName(changed)
-    store.write(merged.select(*INDEX_COLUMNS), version=version, partition_by=["shard_id"])
+    store.write(merged.select(*INDEX_COLUMNS), version=version)
 
 
 def start_document_updates(lib, stream: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
