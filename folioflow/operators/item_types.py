@@ -46,7 +46,7 @@ def is_holdout(modulus: int = HOLDOUT_MODULUS):
     return F.col("item_id") % modulus == 0
 
 
-def train_type_model(training: DataFrame, reg_param: float = 0.001, max_iter: int = 100) -> PipelineModel:
+def train_type_model(training: DataFrame, reg_param: float = 0.001, max_iter: int = 20) -> PipelineModel:
     """Fit label indexing, token hashing and logistic regression on (actual_type, tokens) rows."""
     indexer = StringIndexer(inputCol="actual_label", outputCol="label", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)

@@ -402,7 +402,10 @@ def approx_heavy_creators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_documents(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    return sketches.sample_documents(feed.full_feed(_lib(spark, source_dir)), fraction, seed)
+    """A share of all documents; only the sampled items' other rows are read into documents."""
+    lib = _lib(spark, source_dir)
+    keys = sketches.sample_documents(assemble.live_records(lib.items, lib.catalog).select(*KEY), fraction, seed)
+    return feed.document_rows(lib, keys=keys).select(*feed.DOCUMENT_COLUMNS)
 
 
 # --- deletions -------------------------------------------------------------------------------
@@ -412,21 +415,25 @@ def deleted_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     return deletions.deleted_since_mark(lib.deletions, lib.items, _marks(lib))
 
 
-def current_index_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documents the index should hold now, merged into a stored index table."""
+def current_index_state(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The documents the index should hold now, merged into the stored index table in ``index_dir``."""
     lib = _lib(spark, source_dir)
     state = deletions.current_index_state(feed.document_rows(lib), lib.deletions)
-    store = VersionedTable(spark, new_work_dir(spark, "index"))
-    removed = lib.deletions.select(*KEY).distinct()
-    deletions.merge_index_table(store, state, removed)
+    store = VersionedTable(spark, index_dir or new_work_dir(spark, "index"))
+    deletions.merge_index_table(store, state)
     return store.read().select(*feed.DOCUMENT_COLUMNS, "last_change")
 
 
 def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What a first run's deliveries leave in the index, compared with what it should hold."""
+    """What past runs left in the index, compared with what it should hold.
+
+    A shard's mark says up to which change its documents were delivered; later ones are missing.
+    """
     lib = _lib(spark, source_dir)
     expected = deletions.current_index_state(feed.document_rows(lib), lib.deletions)
-    return deletions.reconcile_index_with_source(feed.full_feed(lib), expected)
+    delivered = feed.document_rows(lib).join(lib.checkpoints.select("shard_id", "high_water"), "shard_id")
+    held = delivered.filter(F.col("modified_at").isNull() | (F.col("modified_at") <= F.col("high_water")))
+    return deletions.reconcile_index_with_source(held, expected)
 
 
 # --- streams ---------------------------------------------------------------------------------
@@ -455,8 +462,7 @@ def streaming_latest_deletions(spark: SparkSession, source_dir: str, max_files_p
 def streaming_failure_alerts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     work = new_work_dir(spark, "stream-failure-alerts")
     stream_alerts.start_failure_alerts(stream_table(spark, source_dir, "index_receipts", max_files_per_trigger), work)
-    schema = "run_id BIGINT, shard_id INT, first_failed_at TIMESTAMP_NTZ, first_batch_no INT, reason STRING, batch_id INT"
-    return spark.read.schema(schema).parquet(f"{work}/alerts").select(*stream_alerts.ALERT_COLUMNS)
+    return stream_alerts.read_alerts(spark, work)
 
 
 def streaming_field_quarantine(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

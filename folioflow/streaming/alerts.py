@@ -1,15 +1,14 @@
 """Streaming alerts for failed shard runs, read from the delivery receipt log.
 
-One alert per (run_id, shard_id) with a failed batch. Alerts go to an append-only table
-partitioned by micro-batch: each batch appends only the run/shard pairs that have no alert yet,
-and a replayed batch finds its own output committed and appends nothing, so restarts never
-repeat an alert. Within a batch the alert describes the earliest failed receipt of the pair;
-receipts of one run and shard are logged in send order, so that is the pair's first failure.
+One alert per (run_id, shard_id) with a failed batch. Each micro-batch appends the earliest failure
+that it saw of every such pair to an append-only table, and a replayed batch finds its own output
+committed and appends nothing. Receipts may arrive in any order, so readers take the earliest of a
+pair's rows (``read_alerts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.operators.delivery import is_ok
@@ -54,3 +53,11 @@ def start_failure_alerts(stream: DataFrame, work_dir: str, trigger: dict | None
         .trigger(**trigger)
         .start()
     )
+
+
+def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per run and shard with a failed batch: its earliest failure over all micro-batches."""
+    schema = "run_id BIGINT, shard_id INT, first_failed_at TIMESTAMP_NTZ, first_batch_no INT, reason STRING, batch_id INT"
+    rows = spark.read.schema(schema).parquet(f"{work_dir}/alerts")
+    first = F.min(F.struct("first_failed_at", "first_batch_no", "reason")).alias("first")
+    return rows.groupBy(*ALERT_KEY).agg(first).select(*ALERT_KEY, "first.*")
