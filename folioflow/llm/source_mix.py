@@ -7,7 +7,7 @@ its budget goes to documents with the smallest hashes. The threshold is found wi
    which bucket each class uses up its share of the budget;
 2. only the documents in those boundary buckets are summed again, by finer buckets. Going from the
    largest documents to the smallest, what one class leaves over or overdraws passes to the next,
-   so the total ends within about half a small document of the target.
+   so the total ends within about one document of usual size of the target.
 
 Hashes depend on doc_id and text alone: reruns agree, and a larger budget takes a superset.
 """
