@@ -5,11 +5,12 @@ its budget goes to documents with the smallest hashes. The threshold is found wi
 
 1. words are summed by source, size class (powers of two) and hash bucket; running totals show in
    which bucket each class uses up its share of the budget;
-2. only the documents in those boundary buckets are summed again, by finer buckets. Going from the
-   largest documents to the smallest, what one class leaves over or overdraws passes to the next,
-   so the total ends within about one document of usual size of the target.
+2. only the documents in those boundary buckets are summed again, by finer buckets.
 
-Hashes depend on doc_id and text alone: reruns agree, and a larger budget takes a superset.
+Both steps go from the largest documents to the smallest, and what one class leaves over or overdraws
+passes to the next, so the total ends within about one document of usual size of the target.
+
+Hashes depend on doc_id and text alone, so reruns agree.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.llm.words import count_words
@@ -63,18 +64,29 @@ def _with_keys(docs: DataFrame) -> DataFrame:
 def mix_thresholds(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source and size class: copies of every document (_base), and the bucket (_b1) and fine
     bucket (_b2) below which a document is taken once more."""
-    histogram = keyed.filter("_size > 0").groupBy("source", "_class", "_bucket").agg(F.sum("_size").alias("words"))
-    group = Window.partitionBy("source", "_class")
-    running = F.sum("words").over(group.orderBy("_bucket"))
-    coarse = (
-        histogram.join(targets, histogram["source"].eqNullSafe(targets["_source"]))
-        .withColumn("upto", running).withColumn("total", F.sum("words").over(group))
-        .withColumn("budget", F.col("_rest") * F.col("total"))
-    )
-    # The boundary bucket is the first whose running total passes the budget; a full budget has none.
-    boundary = coarse.filter((F.col("upto") > F.col("budget")) & (F.col("upto") - F.col("words") <= F.col("budget"))).select(
-        "source", "_class", F.col("_bucket").alias("_b1"), (F.col("budget") - F.col("upto") + F.col("words")).alias("room")
+    histogram = (
+        keyed.filter("_size > 0").groupBy("source", "_class", "_bucket")
+        .agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("docs"))
     )
+    coarse = histogram.join(targets, histogram["source"].eqNullSafe(targets["_source"])).select(*histogram.columns, "_rest")
+
+    def boundary_buckets(rows: pd.DataFrame) -> pd.DataFrame:
+        """One source's histogram: at most a thousand buckets for each power of two."""
+        out, carry = [], 0.0
+        for size_class, part in sorted(rows.groupby("_class"), reverse=True, key=lambda g: g[0]):
+            part = part.sort_values("_bucket")
+            upto = np.r_[0, part["words"].cumsum()]
+            wanted = part["_rest"].iloc[0] * upto[-1] + carry
+            budget = min(max(wanted, 0.0), float(upto[-1]))
+            at = min(int(np.searchsorted(upto, budget, side="right")) - 1, len(part) - 1)
+            room, words = budget - upto[at], float(part["words"].iloc[at])
+            if part["docs"].iloc[at] == 1:  # taken whole or not at all
+                room = words if 2 * room > words else 0.0
+            carry = wanted - upto[at] - room
+            out.append((rows["source"].iloc[0], size_class, part["_bucket"].iloc[at], room))
+        return pd.DataFrame(out, columns=["source", "_class", "_b1", "room"])
+
+    boundary = coarse.groupBy("source").applyInPandas(boundary_buckets, "source string, _class int, _b1 int, room double")
     b = boundary.select(F.col("source").alias("_s"), F.col("_class").alias("_c"), "_b1", "room")
     inside = keyed.filter("_size > 0").join(
         b, keyed["source"].eqNullSafe(b["_s"]) & (keyed["_class"] == b["_c"]) & (keyed["_bucket"] == b["_b1"])
