@@ -105,17 +105,21 @@ def pdf_hash_reuse(attachments: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_attachments") >= 2)
 
 
-def creator_name_variants(creators: DataFrame) -> DataFrame:
-    """Names stored under several creator IDs of one shard, compared after trim, NFKC and folding."""
+def named_creators(creators: DataFrame) -> DataFrame:
+    """Creator rows that have a name, with a key that ignores case, outer white space and Unicode form."""
 
     def part(c):
         return F.coalesce(fold_udf(trim_whitespace(F.col(c))), F.lit(""))
 
-    keyed = creators.select(
+    return creators.select(
         "shard_id", "creator_id", "first_name", "last_name",
         F.concat(part("first_name"), F.lit("\t"), part("last_name")).alias("name_key"),
     ).filter(F.col("name_key") != F.lit("\t"))
-    agg = keyed.groupBy("shard_id", "name_key").agg(
+
+
+def creator_name_variants(creators: DataFrame) -> DataFrame:
+    """Names stored under several creator IDs of one shard, compared after trim, NFKC and folding."""
+    agg = named_creators(creators).groupBy("shard_id", "name_key").agg(
         F.count_distinct("creator_id").alias("n_ids"),
         F.min("creator_id").alias("min_creator_id"),
         F.count_distinct(F.struct("first_name", "last_name")).alias("n_spellings"),

@@ -20,7 +20,11 @@ from folioflow.sources.files import pyarrow_filesystem
 from folioflow.sources.tables import SCHEMAS
 
 BATCH_SIZE = 100
+WORKERS = 8  # requests open at once, unless a run says otherwise
 RECEIPT_SCHEMA = SCHEMAS["index_receipts"]
+_REQUEST_COLUMNS = [
+    "shard_id", "batch_no", "n_docs", "status_code", "error", "started_at", "finished_at", "elapsed_ms",
+]
 
 
 def json_batches(docs: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -91,32 +95,59 @@ class FolderTransport:
 Transport = Callable[[int, int, str], "tuple[int | None, str | None]"]
 
 
-def deliver_batches(batches: DataFrame, transport: Transport, run_id: int) -> DataFrame:
-    """Post each body from the executors and return one receipt per batch.
+def accept_all(shard_id: int, batch_no: int, body: str) -> tuple[int | None, str | None]:
+    """A transport that takes every request and keeps nothing."""
+    return 200, None
 
-    Errors come back as rows (status NULL plus the error text), so one shard's failure never fails
-    the Spark job. Each action on the result posts again: write the receipts once and read them
-    back before using them twice.
+
+def send_in_order(batches: DataFrame, transport: Transport, workers: int = WORKERS) -> DataFrame:
+    """Post each body from the executors, with at most ``workers`` requests open at once.
+
+    Returns one row per request sent: shard_id, batch_no, n_docs, status_code, error, started_at,
+    finished_at (UTC) and elapsed_ms. Each worker is one task that sends its shards' batches one after
+    another, in order. After a failed request its shard sends nothing more; the others go on, as errors
+    are rows and never fail the Spark job. Each action on the result posts again: write it once and
+    read it back before using it twice. Speculative execution must be off, as it would send twice.
     """
+    if workers < 1:
+        raise ValueError("workers must be at least 1")
+
+    def now() -> _dt.datetime:
+        return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
     def post(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stopped = None
         for pdf in frames:
             out = []
-            for shard_id, batch_no, n_docs, body in pdf[["shard_id", "batch_no", "n_docs", "body"]].itertuples(index=False):
-                sent = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                start = time.monotonic()
+            for shard_id, batch_no, n_docs, body in pdf.itertuples(index=False):
+                if shard_id == stopped:
+                    continue
+                started, clock = now(), time.monotonic()
                 try:
                     status, error = transport(int(shard_id), int(batch_no), body)
                 except Exception as e:
                     status, error = None, f"{type(e).__name__}: {e}"
-                elapsed = int((time.monotonic() - start) * 1000)
-                out.append((run_id, shard_id, batch_no, n_docs, status, error, sent, elapsed))
-            yield pd.DataFrame(out, columns=RECEIPT_SCHEMA.fieldNames()).astype(
-                {"status_code": "Int32", "run_id": "int64", "shard_id": "int32", "batch_no": "int32",
-                 "n_docs": "int32", "elapsed_ms": "int32"}
+                elapsed = int((time.monotonic() - clock) * 1000)
+                out.append((shard_id, batch_no, n_docs, status, error, started, now(), elapsed))
+                if status is None or not 200 <= status <= 299:
+                    stopped = shard_id
+            yield pd.DataFrame(out, columns=_REQUEST_COLUMNS).astype(
+                {"shard_id": "int32", "batch_no": "int32", "n_docs": "int32", "status_code": "Int32", "elapsed_ms": "int32",
+                 "started_at": "datetime64[us]", "finished_at": "datetime64[us]"}
             )
 
-    return batches.select("shard_id", "batch_no", "n_docs", "body").mapInPandas(post, RECEIPT_SCHEMA)
+    lanes = batches.select("shard_id", "batch_no", "n_docs", "body").repartition(workers, "shard_id")
+    return lanes.sortWithinPartitions("shard_id", "batch_no").mapInPandas(
+        post,
+        "shard_id int, batch_no int, n_docs int, status_code int, error string, "
+        "started_at timestamp_ntz, finished_at timestamp_ntz, elapsed_ms int",
+    )
+
+
+def deliver_batches(batches: DataFrame, transport: Transport, run_id: int, workers: int = WORKERS) -> DataFrame:
+    """Send the batches in order and return one receipt per request; see ``send_in_order``."""
+    sent = send_in_order(batches, transport, workers).withColumnRenamed("started_at", "sent_at")
+    return sent.withColumn("run_id", F.lit(run_id).cast("long")).select(*RECEIPT_SCHEMA.fieldNames())
 
 
 def is_ok(status: str = "status_code"):

@@ -7,7 +7,7 @@ checkpoint, not an event-time watermark. A run sends every record changed at or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow import KEY
@@ -18,7 +18,7 @@ from folioflow.operators.common import (
     guarded_broadcast,
     live_shards,
 )
-from folioflow.operators.feed import DOCUMENT_COLUMNS, document_rows
+from folioflow.operators.feed import DOCUMENT_COLUMNS, PAYLOAD_COLUMNS, document_rows
 
 FULL = "full"
 INCREMENTAL = "incremental"
@@ -166,6 +166,22 @@ def pending_changes_per_shard(rows: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def shard_run_plan(docs: DataFrame, marks: DataFrame, batch_size: int = 100) -> DataFrame:
+    """Each live shard's load in the next run: documents, batches, bytes, share and rank by bytes."""
+    n_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PAYLOAD_COLUMNS)
+    load = docs.groupBy("shard_id").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(n_bytes).alias("n_bytes"))
+    n_docs, n_bytes = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_docs", "n_bytes"))
+    plan = marks.select("shard_id", "mode").join(load, "shard_id", "left").select(
+        "shard_id", "mode", n_docs.alias("n_docs"), F.ceil(n_docs / batch_size).cast("long").alias("n_batches"), n_bytes.alias("n_bytes")
+    )
+    # One row per shard is left, so a single window over all of them is small.
+    total = F.sum("n_bytes").over(Window.partitionBy())
+    rank = F.row_number().over(Window.orderBy(F.desc("n_bytes"), "shard_id"))
+    return plan.select(
+        "*", F.when(total > 0, F.col("n_bytes") / total).otherwise(0.0).alias("share"), rank.alias("load_rank")
+    )
+
+
 def checkpoint_lag(catalog: DataFrame, checkpoints: DataFrame, items: DataFrame) -> DataFrame:
     """How far each catalog shard's mark trails its newest change."""
     marks = guarded_broadcast(catalog.select("shard_id", "state").join(

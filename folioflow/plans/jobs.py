@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.functions import text
-from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, quality, reports, sketches
+from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, merging, quality, reports, sketches
 from folioflow.plans.run import checkpoint_store, current_checkpoints
 from folioflow.plans.run import run_feed as _run_feed
-from folioflow.session import checkpoint_root, new_work_dir, write_by_shard
-from folioflow.sources import staging
-from folioflow.sources.tables import SCHEMAS, load_library
+from folioflow.session import checkpoint_root, materialise, new_work_dir, write_by_shard
+from folioflow.sources import dumps, staging
+from folioflow.sources.tables import SCHEMAS, load_library, table_path
 from folioflow.sources.versioned import VersionedTable
 from folioflow.streaming import alerts as stream_alerts
 from folioflow.streaming import deletions as stream_deletions
@@ -148,6 +148,20 @@ def incremental_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_by_shard(docs, new_work_dir(spark, "incremental-feed"))
 
 
+def incremental_deletions_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The items a scheduled run drops from the index, written beside the run's other documents."""
+    lib = _lib(spark, source_dir)
+    path = new_work_dir(spark, "run-with-deletions")
+    gone = write_by_shard(deletions.incremental_deletions(lib.deletions, lib.items, _marks(lib)), f"{path}/deletions")
+    write_by_shard(incremental.incremental_feed(lib).join(gone, KEY, "left_anti"), f"{path}/documents")
+    return gone
+
+
+def shard_run_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    lib = _lib(spark, source_dir)
+    return incremental.shard_run_plan(incremental.incremental_feed(lib), _marks(lib))
+
+
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.high_water_marks(incremental.incremental_rows(_lib(spark, source_dir)))
 
@@ -194,6 +208,39 @@ def run_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_feed(spark, _lib(spark, source_dir), work, delivery.FolderTransport(f"{work}/index"))
 
 
+def read_live_shard_databases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of all six source tables, from the dumps of the live shard databases that can be read.
+
+    Each row names its shard and table and fills that table's struct column.
+    """
+    catalog = _lib(spark, source_dir).catalog
+    rows = dumps.stage_dumps(spark.read.parquet(table_path(source_dir, "shard_dumps")), catalog)
+    return rows.join(dumps.unreadable_shards(rows, catalog), "shard_id", "left_anti").drop("broken")
+
+
+def feed_shard_databases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A scheduled run straight from the dumps of the shard databases; unreadable ones fail alone."""
+    lib = _lib(spark, source_dir)
+    rows = dumps.stage_dumps(spark.read.parquet(table_path(source_dir, "shard_dumps")), lib.catalog)
+    work = new_work_dir(spark, "database-run")
+    return _run_feed(
+        spark, dumps.dumped_library(rows, lib), work, delivery.FolderTransport(f"{work}/index"),
+        unreadable=dumps.unreadable_shards(rows, lib.catalog),
+    )
+
+
+def deliver_with_worker_limit(
+    spark: SparkSession, source_dir: str, workers: int = delivery.WORKERS, transport: delivery.Transport = delivery.accept_all
+) -> DataFrame:
+    """The requests of a scheduled run, of which at most ``workers`` were open at once."""
+    batches = delivery.json_batches(incremental.incremental_feed(_lib(spark, source_dir)))
+    sent = materialise(delivery.send_in_order(batches, transport, workers), "requests")
+    return sent.select(
+        "shard_id", "batch_no", "n_docs", F.coalesce(delivery.is_ok(), F.lit(False)).alias("ok"),
+        "started_at", "finished_at", F.lit(workers).alias("workers"),
+    )
+
+
 def json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request bodies of a first run, also written as files per shard."""
     batches = delivery.json_batches(feed.full_feed(_lib(spark, source_dir)))
@@ -387,6 +434,16 @@ def work_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup.work_clusters(records, dedup.title_fingerprints(records))
 
 
+def merge_works(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One index document for each work, merged from its copies in all libraries."""
+    return merging.merge_works(feed.full_feed(_lib(spark, source_dir)), work_clusters(spark, source_dir))
+
+
+def resolve_author_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    lib = _lib(spark, source_dir)
+    return merging.resolve_author_identities(lib.creators, lib.links)
+
+
 # --- sketches and samples --------------------------------------------------------------------
 
 def approx_distinct_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,6 +472,13 @@ def deleted_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     return deletions.deleted_since_mark(lib.deletions, lib.items, _marks(lib))
 
 
+def purge_deleted_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows left behind by deleted items, taken out of all four item tables."""
+    lib = _lib(spark, source_dir)
+    tables = {"library_items": lib.items, "item_fields": lib.fields, "item_creators": lib.links, "item_attachments": lib.attachments}
+    return deletions.purge_deleted_items(tables, lib.deletions, lib.items, new_work_dir(spark, "purged"))
+
+
 def current_index_state(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """The documents the index should hold now, merged into the stored index table in ``index_dir``."""
     lib = _lib(spark, source_dir)
