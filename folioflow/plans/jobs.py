@@ -215,7 +215,8 @@ def read_live_shard_databases(spark: SparkSession, source_dir: str) -> DataFrame
     """
     catalog = _lib(spark, source_dir).catalog
     rows = dumps.stage_dumps(spark.read.parquet(table_path(source_dir, "shard_dumps")), catalog)
-    return rows.join(dumps.unreadable_shards(rows, catalog), "shard_id", "left_anti").drop("broken")
+    readable = rows.join(dumps.unreadable_shards(rows, catalog), "shard_id", "left_anti")
+    return readable.select("shard_id", "table_name", *dumps.DUMPED_TABLES)
 
 
 def feed_shard_databases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -508,19 +509,13 @@ def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFra
 def streaming_deletions_per_hour(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     work = new_work_dir(spark, "stream-hourly-deletions")
     stream_deletions.start_hourly_deletions(stream_table(spark, source_dir, "delete_log", max_files_per_trigger), work)
-    state = VersionedTable(spark, f"{work}/state").read()
-    if state is None:
-        return spark.createDataFrame([], "shard_id INT, window_start TIMESTAMP_NTZ, n_deletions BIGINT, n_items BIGINT")
-    return stream_deletions.hourly_deletions(state)
+    return stream_deletions.hourly_deletions(spark, work)
 
 
 def streaming_latest_deletions(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     work = new_work_dir(spark, "stream-latest-deletions")
     stream_deletions.start_latest_deletions(stream_table(spark, source_dir, "delete_log", max_files_per_trigger), work)
-    state = VersionedTable(spark, f"{work}/state").read()
-    if state is None:
-        return spark.createDataFrame([], "shard_id INT, item_id BIGINT, deleted_at TIMESTAMP_NTZ, first_logged_at TIMESTAMP_NTZ, n_rows BIGINT")
-    return state.select(*KEY, "deleted_at", "first_logged_at", "n_rows")
+    return stream_deletions.latest_deletions(spark, work)
 
 
 def streaming_failure_alerts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -540,10 +535,7 @@ def streaming_document_updates(spark: SparkSession, source_dir: str, max_files_p
     work = new_work_dir(spark, "stream-documents")
     lib = _lib(spark, source_dir)
     stream_documents.start_document_updates(lib, stream_table(spark, source_dir, "library_items", max_files_per_trigger), work)
-    index = VersionedTable(spark, f"{work}/index").read()
-    if index is None:
-        return feed.full_feed(lib).limit(0).withColumn("last_seen_at", F.lit(None).cast("timestamp_ntz"))
-    return index.select(*stream_documents.INDEX_COLUMNS)
+    return stream_documents.current_documents(spark, work)
 
 
 # --- staging ---------------------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """Streaming jobs over the delete log: hourly deletion counts and the latest deletion per item.
 
-Both keep their running aggregates in Spark's state store (inside the job's checkpoint) and
-upsert the changed groups of each micro-batch into a stored table, so the stored result is the
-same whatever the arrival order or batch sizes.
+Each micro-batch is aggregated by itself and added to a stored table. Counts, least and greatest
+times combine in any order, so what readers get is the same whatever the arrival order or batch
+sizes, and neither stream keeps its keys in a state store.
 
 Lateness is decided per row: a row logged more than ``late_after_s`` seconds after its deletion
 is set aside in a late-row table. Because the rule looks at the row alone, no event-time
@@ -11,17 +11,19 @@ watermark is involved; a watermark would make the result depend on how rows fall
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.sources.versioned import VersionedTable
-from folioflow.streaming.common import run_until_caught_up, upsert_state
+from folioflow.streaming.common import add_batch, run_until_caught_up
 
 # A deletion logged more than two days after it happened is late.
 LATE_AFTER_S = 172_800
 
-HOURLY_STATE_KEY = ["shard_id", "window_start", "item_id"]
+HOURLY_KEY = ["shard_id", "window_start", "item_id"]
+HOURLY_SCHEMA = "shard_id INT, window_start TIMESTAMP_NTZ, item_id BIGINT, n_rows BIGINT"
+LATEST_SCHEMA = "shard_id INT, item_id BIGINT, deleted_at TIMESTAMP_NTZ, first_logged_at TIMESTAMP_NTZ, n_rows BIGINT"
 
 
 def is_late(late_after_s: int = LATE_AFTER_S):
@@ -33,22 +35,16 @@ def start_hourly_deletions(
 ) -> None:
     """Run the hourly deletion count over ``stream`` until it has caught up.
 
-    Writes ``late/`` (late rows, an exactly-once file sink) and ``state/`` (on-time row counts per
-    shard, hour and item, a versioned table); progress is in ``checkpoints/``.
+    Writes ``late/`` (late rows, an exactly-once file sink) and ``counts/`` (each batch's on-time row
+    counts per shard, hour and item); progress is in ``checkpoints/``.
     """
     trigger = trigger or {"availableNow": True}
     late = is_late(late_after_s)
-    store = VersionedTable(stream.sparkSession, f"{work_dir}/state")
+    store = VersionedTable(stream.sparkSession, f"{work_dir}/counts")
+    on_time = stream.filter(~late).withColumn("window_start", F.date_trunc("hour", "deleted_at"))
 
-    on_time = (
-        stream.filter(~late)
-        .withColumn("window_start", F.date_trunc("hour", "deleted_at"))
-        .groupBy(*HOURLY_STATE_KEY)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        upsert_state(store, changed, HOURLY_STATE_KEY, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        add_batch(store, batch.groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias("n_rows")), batch_id)
 
     run_until_caught_up(
         lambda: stream.filter(late)
@@ -56,41 +52,51 @@ def start_hourly_deletions(
         .option("checkpointLocation", f"{work_dir}/checkpoints/late")
         .trigger(**trigger)
         .start(f"{work_dir}/late"),
-        lambda: on_time.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        lambda: on_time.writeStream.foreachBatch(count)
         .option("checkpointLocation", f"{work_dir}/checkpoints/hourly")
         .trigger(**trigger)
         .start(),
     )
 
 
-def hourly_deletions(state: DataFrame) -> DataFrame:
-    """Deletions and distinct deleted items per shard and hour, from the stored state."""
-    return state.groupBy("shard_id", "window_start").agg(
+def hourly_deletions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Deletions and distinct deleted items per shard and hour, over all micro-batches."""
+    counts = VersionedTable(spark, f"{work_dir}/counts").read_all(HOURLY_SCHEMA)
+    per_item = counts.groupBy(*HOURLY_KEY).agg(F.sum("n_rows").alias("n_rows"))
+    return per_item.groupBy("shard_id", "window_start").agg(
         F.sum("n_rows").alias("n_deletions"), F.count(F.lit(1)).alias("n_items")
     )
 
 
 def start_latest_deletions(stream: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
-    """Maintain per item the latest deletion, the first log time and the log row count.
+    """Keep per item the latest deletion, the first log time and the log row count.
 
-    Writes ``state/`` (a versioned table upserted per micro-batch); progress is in ``checkpoints/``.
+    Writes ``latest/`` (what each batch says about its items); progress is in ``checkpoints/``.
     """
     trigger = trigger or {"availableNow": True}
-    store = VersionedTable(stream.sparkSession, f"{work_dir}/state")
-    latest = stream.groupBy(*KEY).agg(
-        F.max("deleted_at").alias("deleted_at"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    store = VersionedTable(stream.sparkSession, f"{work_dir}/latest")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        upsert_state(store, changed, KEY, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_item = batch.groupBy(*KEY).agg(
+            F.max("deleted_at").alias("deleted_at"),
+            F.min("logged_at").alias("first_logged_at"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        add_batch(store, per_item, batch_id)
 
     run_until_caught_up(
-        lambda: latest.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        lambda: stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{work_dir}/checkpoints/latest")
         .trigger(**trigger)
         .start()
     )
+
+
+def latest_deletions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per item the latest deletion, first log time and log row count, over all micro-batches."""
+    batches = VersionedTable(spark, f"{work_dir}/latest").read_all(LATEST_SCHEMA)
+    return batches.groupBy(*KEY).agg(
+        F.max("deleted_at").alias("deleted_at"),
+        F.min("first_logged_at").alias("first_logged_at"),
+        F.sum("n_rows").alias("n_rows"),
+    )

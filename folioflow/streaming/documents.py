@@ -2,43 +2,47 @@
 
 Each micro-batch of item rows names the records that changed. Their documents are rebuilt from
 the attribute, author and attachment tables as they stand (the same assembly as the full feed,
-restricted to the changed keys before any aggregation) and upserted by (shard_id, item_id). A
-record that no longer yields a document is removed. ``last_seen_at`` keeps the newest item time
-seen for the record across batches.
+restricted to the changed keys before any aggregation) and added to the index table, whose readers
+take each record's newest document. A record that no longer yields a document is absent.
+``last_seen_at`` is the newest item time seen for the record across batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.operators.feed import DOCUMENT_COLUMNS, document_rows
 from folioflow.sources.versioned import VersionedTable
-from folioflow.streaming.common import run_until_caught_up
+from folioflow.streaming.common import add_batch, run_until_caught_up
 
 INDEX_COLUMNS = [*DOCUMENT_COLUMNS, "last_seen_at"]
+_CHANGES_SCHEMA = (
+    "shard_id INT, item_id BIGINT, title STRING, authors STRING, abstract STRING, year STRING, identifiers STRING, "
+    "hash STRING, authors_at_cap BOOLEAN, present BOOLEAN, last_seen_at TIMESTAMP_NTZ, batch_id BIGINT"
+)
 
 
-def apply_item_changes(lib, store: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Upsert the rebuilt documents of one micro-batch's items as version ``batch_id + 1``."""
-    version = batch_id + 1
-    if version in store.complete_versions():
-        return
-    seen = batch.groupBy(*KEY).agg(F.max("modified_at").alias("batch_seen_at"))
-    docs = document_rows(lib, keys=seen.select(*KEY), parents=batch).select(*DOCUMENT_COLUMNS)
-    old = store.read()
-    rebuilt = docs.join(seen, KEY)
-    if old is None:
-        changed = rebuilt.withColumnRenamed("batch_seen_at", "last_seen_at")
-        merged = changed
-    else:
-        prior = old.select(*KEY, F.col("last_seen_at").alias("prior_seen_at"))
-        changed = rebuilt.join(prior, KEY, "left").select(
-            *DOCUMENT_COLUMNS, F.greatest("batch_seen_at", "prior_seen_at").alias("last_seen_at")
-        )
-        merged = old.join(seen.select(*KEY), KEY, "left_anti").unionByName(changed)
-    store.write(merged.select(*INDEX_COLUMNS), version=version)
+def add_item_changes(lib, store: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add the rebuilt documents of one micro-batch's items, and a row without a document for each
+    item that yields none."""
+    seen = batch.groupBy(*KEY).agg(F.max("modified_at").alias("last_seen_at"))
+    docs = document_rows(lib, keys=seen.select(*KEY), parents=batch).select(*DOCUMENT_COLUMNS, F.lit(True).alias("present"))
+    changes = seen.join(docs, KEY, "left").select(
+        *DOCUMENT_COLUMNS, "present", "last_seen_at", F.lit(batch_id).cast("long").alias("batch_id")
+    )
+    add_batch(store, changes, batch_id)
+
+
+def current_documents(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The index table: each record's document as its newest micro-batch left it."""
+    changes = VersionedTable(spark, f"{work_dir}/index").read_all(_CHANGES_SCHEMA)
+    payload = [c for c in DOCUMENT_COLUMNS if c not in KEY]
+    newest = changes.groupBy(*KEY).agg(
+        F.max_by(F.struct(*payload, "present"), "batch_id").alias("doc"), F.max("last_seen_at").alias("last_seen_at")
+    )
+    return newest.filter("doc.present").select(*KEY, *[f"doc.{c}" for c in payload], "last_seen_at")
 
 
 def start_document_updates(lib, stream: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
@@ -49,7 +53,7 @@ def start_document_updates(lib, stream: DataFrame, work_dir: str, trigger: dict
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            apply_item_changes(lib, store, rows, batch_id)
+            add_item_changes(lib, store, rows, batch_id)
         finally:
             rows.unpersist()
 
