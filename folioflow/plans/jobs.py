@@ -527,8 +527,7 @@ def streaming_failure_alerts(spark: SparkSession, source_dir: str, max_files_per
 def streaming_field_quarantine(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     work = new_work_dir(spark, "stream-field-quarantine")
     stream_quarantine.start_field_quarantine(stream_table(spark, source_dir, "item_fields", max_files_per_trigger), work)
-    schema = "shard_id INT, item_id BIGINT, field_id INT, value STRING, reason STRING, batch_id INT"
-    return spark.read.schema(schema).parquet(f"{work}/quarantine").select(*stream_quarantine.FIELD_COLUMNS, "reason")
+    return stream_quarantine.read_fields(spark, work)
 
 
 def streaming_document_updates(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ primary is the caller's choice of ``jdbc_url``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,27 +76,31 @@ def source_subquery(source: SourceTable, alias: str = "t") -> str:
     return f"(SELECT {cols} FROM {source.table}) {alias}"
 
 
-def slice_predicates(column: str, partitions: int) -> tuple[str, ...]:
-    """``partitions`` disjoint WHERE clauses that together cover every row, NULL ids included."""
-    if partitions <= 1:
+def slice_predicates(column: str, bounds: Sequence[int] = ()) -> tuple[str, ...]:
+    """Disjoint WHERE clauses that together cover every row, NULL ids included.
+
+    Rows are split at the ids in ``bounds``, so a database answers each slice with a range scan of its
+    index instead of a scan of the whole table.
+    """
+    if not bounds:
         return ("1 = 1",)
-    preds = [f"MOD({column}, {partitions}) = {k}" for k in range(partitions)]
-    preds[0] = f"({preds[0]} OR {column} IS NULL)"
-    return tuple(preds)
+    cuts = sorted(set(bounds))
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return (f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}")
 
 
 def plan_shard_reads(
     shards: list[tuple[int, int, str]],
     name: str,
     jdbc_url: Callable[[int, str], str],
-    partitions: int = 1,
+    bounds: Sequence[int] = (),
     sources: dict[str, SourceTable] = SOURCE_TABLES,
 ) -> list[ShardRead]:
     """The JDBC relations that read table ``name`` from each (shard_id, shard_host_id, db_name)."""
     source = sources[name]
     split = _split_name(source)
     return [
-        ShardRead(shard_id, jdbc_url(host_id, db), source_subquery(source), slice_predicates(split, partitions))
+        ShardRead(shard_id, jdbc_url(host_id, db), source_subquery(source), slice_predicates(split, bounds))
         for shard_id, host_id, db in shards
     ]
 
@@ -147,16 +151,18 @@ def read_live_shard_databases(
     catalog: DataFrame,
     jdbc_url: Callable[[int, str], str],
     properties: dict[str, str],
-    partitions: int = 1,
-    tables: tuple[str, ...] = tuple(SOURCE_TABLES),
+    bounds: Sequence[int] = (),
+    sources: dict[str, SourceTable] = SOURCE_TABLES,
 ) -> dict[str, DataFrame]:
     """Every per-shard source table read from the live shard databases, tagged with shard_id.
 
     ``jdbc_url(shard_host_id, db_name)`` gives the connection URL of a shard; ``properties`` holds
-    the JDBC driver class and credentials. Nothing is read until an action runs.
+    the JDBC driver class and credentials. Tables are read in slices, split at the ids in ``bounds``.
+    ``sources`` names the tables and columns where a database has others. Nothing is read until an
+    action runs.
     """
     shards = live_shard_rows(catalog)
     return {
-        name: read_shard_table(spark, plan_shard_reads(shards, name, jdbc_url, partitions), name, properties)
-        for name in tables
+        name: read_shard_table(spark, plan_shard_reads(shards, name, jdbc_url, bounds, sources), name, properties)
+        for name in sources
     }

@@ -1,8 +1,7 @@
 """Streaming alerts for failed shard runs, read from the delivery receipt log.
 
 One alert per (run_id, shard_id) with a failed batch. Each micro-batch appends the earliest failure
-that it saw of every such pair to an append-only table, and a replayed batch finds its own output
-committed and appends nothing. Receipts may arrive in any order, so readers take the earliest of a
+that it saw of every such pair to a stored table, and a replayed batch adds nothing. Receipts may arrive in any order, so readers take the earliest of a
 pair's rows (``read_alerts``).
 """
 
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from folioflow.operators.delivery import is_ok
 from folioflow.sources.tables import SCHEMAS
-from folioflow.streaming.common import batch_folder, path_exists, run_until_caught_up, write_once
+from folioflow.sources.versioned import VersionedTable
+from folioflow.streaming.common import add_batch, run_until_caught_up
 
 ALERT_KEY = ["run_id", "shard_id"]
 ALERT_COLUMNS = ["run_id", "shard_id", "first_failed_at", "first_batch_no", "reason"]
@@ -37,14 +37,10 @@ def first_failures(receipts: DataFrame) -> DataFrame:
 def start_failure_alerts(stream: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
     """Raise alerts from a receipt stream into ``alerts/``; progress is in ``checkpoints/``."""
     trigger = trigger or {"availableNow": True}
-    alerts_root = f"{work_dir}/alerts"
-    spark = stream.sparkSession
+    store = VersionedTable(stream.sparkSession, f"{work_dir}/alerts")
 
     def raise_new(batch: DataFrame, batch_id: int) -> None:
-        target = batch_folder(alerts_root, batch_id)
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        write_once(first_failures(batch).select(*ALERT_COLUMNS), target)
+        add_batch(store, first_failures(batch).select(*ALERT_COLUMNS), batch_id)
 
     run_until_caught_up(
         lambda: stream.select(*SCHEMAS["index_receipts"].fieldNames())
@@ -57,7 +53,7 @@ def start_failure_alerts(stream: DataFrame, work_dir: str, trigger: dict | None
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """One row per run and shard with a failed batch: its earliest failure over all micro-batches."""
-    schema = "run_id BIGINT, shard_id INT, first_failed_at TIMESTAMP_NTZ, first_batch_no INT, reason STRING, batch_id INT"
-    rows = spark.read.schema(schema).parquet(f"{work_dir}/alerts")
+    schema = "run_id BIGINT, shard_id INT, first_failed_at TIMESTAMP_NTZ, first_batch_no INT, reason STRING"
+    rows = VersionedTable(spark, f"{work_dir}/alerts").read_all(schema)
     first = F.min(F.struct("first_failed_at", "first_batch_no", "reason")).alias("first")
     return rows.groupBy(*ALERT_KEY).agg(first).select(*ALERT_KEY, "first.*")

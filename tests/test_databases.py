@@ -38,7 +38,7 @@ def test_live_shard_rows_keeps_one_row_per_live_shard(spark):
 
 
 def test_plans_one_relation_per_shard_with_its_url():
-    reads = plan_shard_reads([(1, 10, "shard1"), (3, 11, "shard3")], "item_fields", _url, partitions=4)
+    reads = plan_shard_reads([(1, 10, "shard1"), (3, 11, "shard3")], "item_fields", _url, bounds=[10, 20, 30])
     assert [(r.shard_id, r.url) for r in reads] == [
         (1, "jdbc:mysql://shard-host-10:3306/shard1"),
         (3, "jdbc:mysql://shard-host-11:3306/shard3"),
@@ -51,7 +51,7 @@ def test_slices_return_every_row_exactly_once():
     con.sql("CREATE TABLE itemData (itemID BIGINT, fieldID INT, value VARCHAR)")
     rows = [(i, i % 7, f"v{i}") for i in range(1, 200)] + [(None, 1, "no id"), (5, 1, "v5")]
     con.executemany("INSERT INTO itemData VALUES (?, ?, ?)", rows)
-    (read,) = plan_shard_reads([(1, 10, "shard1")], "item_fields", _url, partitions=5)
+    (read,) = plan_shard_reads([(1, 10, "shard1")], "item_fields", _url, bounds=[150, 5, 60, 61])
     got = []
     for pred in read.predicates:
         got += con.sql(f"SELECT item_id, field_id, value FROM {read.subquery} WHERE {pred}").fetchall()
@@ -59,7 +59,7 @@ def test_slices_return_every_row_exactly_once():
 
 
 def test_single_slice_reads_everything():
-    assert slice_predicates("item_id", 1) == ("1 = 1",)
+    assert slice_predicates("item_id") == ("1 = 1",)
     assert source_subquery(SOURCE_TABLES["creators"]).startswith(
         "(SELECT creatorID AS creator_id, firstName AS first_name, lastName AS last_name FROM creators)"
     )
