@@ -2,8 +2,8 @@
 
 Each shard is its own database on a shard host, and the shard catalog names both. This reader
 turns every live shard into one JDBC relation per source table: a sub-query that selects the
-database's columns under the library's names, split into ``partitions`` slices of the table's
-id column (``MOD(id, n) = k``) so several tasks read one shard at once and no task holds a whole
+database's columns under the library's names, split into ranges of the table's
+id column so several tasks read one shard at once and no task holds a whole
 large shard. Each relation gets its ``shard_id`` and is cast to the declared schema, then the
 relations of a table are unioned, so the result has exactly the shape of the Parquet readers in
 ``folioflow.sources.tables`` and every operator runs on it unchanged.

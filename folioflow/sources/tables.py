@@ -2,8 +2,9 @@
 
 Every source table carries ``shard_id``: each shard is a separate source database and item and
 creator IDs repeat across shards, so every join, group and window in the library keys on
-``shard_id`` plus the ID. Tables are read with declared schemas, never inferred ones, so a file
-whose columns differ fails loudly at read time instead of being coerced.
+``shard_id`` plus the ID. Tables are read with declared schemas, never inferred ones. Spark fills a
+column that a file lacks with NULL, so dumps from elsewhere should be staged first
+(``folioflow.sources.staging``), which rejects files with other columns or types.
 """
 
 from __future__ import annotations
