@@ -35,8 +35,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by weight to as many words as came in; favoured documents come twice."""
-    return take_mix(mix_sources(docs, share=1.0))
+    """Mix the sources by weight to one and a half times the words that came in; favoured documents come twice."""
+    return take_mix(mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
