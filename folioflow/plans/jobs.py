@@ -489,15 +489,16 @@ def current_index_state(spark: SparkSession, source_dir: str, index_dir: str | N
     return store.read().select(*feed.DOCUMENT_COLUMNS, "last_change")
 
 
-def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What past runs left in the index, compared with what it should hold.
+def reconcile_index_with_source(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
+    """What the stored index table in ``index_dir`` holds, compared with what it should hold now.
 
-    A shard's mark says up to which change its documents were delivered; later ones are missing.
+    Where no index has been stored yet, every document is missing.
     """
     lib = _lib(spark, source_dir)
     expected = deletions.current_index_state(feed.document_rows(lib), lib.deletions)
-    delivered = feed.document_rows(lib).join(lib.checkpoints.select("shard_id", "high_water"), "shard_id")
-    held = delivered.filter(F.col("modified_at").isNull() | (F.col("modified_at") <= F.col("high_water")))
+    held = VersionedTable(spark, index_dir).read() if index_dir else None
+    if held is None:
+        held = spark.createDataFrame([], expected.schema)
     return deletions.reconcile_index_with_source(held, expected)
 
 

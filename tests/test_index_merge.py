@@ -1,8 +1,11 @@
 """A stored index after several merges: changed, vanished and restored documents."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from folioflow.operators.deletions import merge_index_table, reconcile_index_with_source
+from folioflow.plans import jobs
 from folioflow.session import new_work_dir
 from folioflow.sources.versioned import VersionedTable
 
@@ -24,3 +27,17 @@ def test_second_merge_and_reconciliation(spark):
     assert {r.item_id: r.title for r in store.read().collect()} == {1: "a", 2: "changed", 4: "new"}
     merge_index_table(store, now.filter(F.lit(False)))
     assert store.read().count() == 0
+
+
+def test_reconciliation_reads_the_stored_index(spark):
+    source, index = f"{os.environ['TEST_DATA_DIR']}/sf0.01", new_work_dir(spark, "index-reconciled")
+    state = jobs.current_index_state(spark, source, index)
+    assert jobs.reconcile_index_with_source(spark, source, index).count() == 0
+    a, b = state.orderBy("shard_id", "item_id").limit(2).collect()
+    is_a, is_b = [(F.col("shard_id") == r.shard_id) & (F.col("item_id") == r.item_id) for r in (a, b)]
+    # Made up for the test: one document with an old title, one that never arrived, one whose item is gone.
+    older = state.filter(~is_b).withColumn("title", F.when(is_a, F.lit("old title")).otherwise(F.col("title")))
+    gone = state.filter(is_a).withColumn("item_id", F.lit(-1).cast(state.schema["item_id"].dataType))
+    VersionedTable(spark, index).write(older.unionByName(gone))
+    got = {tuple(r) for r in jobs.reconcile_index_with_source(spark, source, index).collect()}
+    assert got == {(a.shard_id, a.item_id, "stale"), (b.shard_id, b.item_id, "missing"), (a.shard_id, -1, "orphaned")}
