@@ -2,8 +2,8 @@
 
 Each view has a small logistic model of its own: one sees only what the text looks like (case,
 repetition, marks, word lengths), the other only the record about it (source, language, length).
-They start from a few labelled documents. In every round each view labels the documents it is most
-sure of, and the other view learns from them. At the end both are calibrated on held-out labels and
+They start from the labelled documents. In every round each view labels the unlabelled documents it is
+most sure of, and the other view learns from them. At the end both are calibrated on held-out labels and
 their log-odds are combined, so a view that says little weighs little.
 """
 
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.llm.labelled import labelled_sample
+from folioflow.llm.labelled import labelled_sample, unlabelled_sample
 from folioflow.llm.words import in_slices
 
 METADATA = ["source", "lang", "n_chars"]
@@ -107,17 +107,17 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(views @ self.combine, -30, 30)))
 
 
-def co_train(text_x: np.ndarray, metadata_x: np.ndarray, y: np.ndarray, rounds: int = 5, seed_share: float = 0.3) -> QualityModel:
-    """Co-train on labelled rows: a share is the seed, a share is held out for calibration, and the
-    rest is an unlabelled pool whose labels are never looked at."""
-    n = len(y)
-    seed, held = np.arange(n) < seed_share * n, np.arange(n) >= (1 - seed_share) * n
+def co_train(text_x: np.ndarray, metadata_x: np.ndarray, y: np.ndarray, rounds: int = 5, held_share: float = 0.3) -> QualityModel:
+    """Co-train on rows labelled 0 or 1 and a pool of unlabelled ones (-1). A share of the labels is held
+    out for calibration; all others are the seed."""
+    pool = y < 0
+    held = ~pool & (np.cumsum(~pool) > (1 - held_share) * (~pool).sum())
+    seed = ~pool & ~held
     if min(len(set(y[seed])), len(set(y[held]))) < 2:
         return QualityModel(None, None, np.zeros(3))
     views = [text_x, metadata_x]
     # What each view has to learn from: the seed, and later what the other view is sure of.
     known = [np.where(seed, y, -1) for _ in views]
-    pool = ~seed & ~held
     base = y[seed].mean()
     for _ in range(rounds):
         models = [_fit_view(x[k >= 0], k[k >= 0]) for x, k in zip(views, known)]
@@ -143,13 +143,14 @@ def co_train(text_x: np.ndarray, metadata_x: np.ndarray, y: np.ndarray, rounds:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> QualityModel:
-    """Fit on at most ``max_rows`` labelled documents (labels: doc_id, quality 0/1)."""
-    rows = labelled_sample(docs, labels, "quality", ["text", *METADATA], max_rows)
-    return co_train(
-        text_features(r.text for r in rows),
-        metadata_features(*([r[c] for r in rows] for c in METADATA)),
-        np.array([int(r._label) for r in rows]),
-    )
+    """Fit on at most ``max_rows`` labelled documents (labels: doc_id, quality 0/1) and as many unlabelled ones."""
+    text_x, metadata_x, y = [], [], []
+    for sample in (labelled_sample, unlabelled_sample):
+        rows = sample(docs, labels, "quality", ["text", *METADATA], max_rows)
+        text_x.append(text_features(r.text for r in rows))
+        metadata_x.append(metadata_features(*([r[c] for r in rows] for c in METADATA)))
+        y += [int(r._label) if sample is labelled_sample else -1 for r in rows]
+    return co_train(np.concatenate(text_x), np.concatenate(metadata_x), np.array(y, int))
 
 
 def quality_chance(spark: SparkSession, model: QualityModel):

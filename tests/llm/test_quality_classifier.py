@@ -25,7 +25,10 @@ def test_held_out_texts_and_odd_rows(spark):
     odd = [(3000, None, None, None, None), (3001, "", "a", "en", 0), (None, rows[0][1], "a", "en", -5), rows[0]]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string, lang string, n_chars int")
     labels = spark.createDataFrame([(i, g) for i, g in enumerate(good[:1000])] + [(None, 1), (5, None)], "doc_id long, quality int")
-    chance = quality_chance(spark, fit_quality(docs, labels))
+    model = fit_quality(docs, labels)
+    without = fit_quality(docs.filter("doc_id < 1000"), labels)
+    assert not np.allclose(model.text.weights, without.text.weights)  # unlabelled documents take part
+    chance = quality_chance(spark, model)
     scored = docs.select("doc_id", chance("text", *METADATA).alias("c")).collect()
     got = {r.doc_id: r.c for r in scored}
     assert len(scored) == len(rows) + len(odd) and all(0 <= r.c <= 1 for r in scored)
