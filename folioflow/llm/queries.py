@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folioflow.llm.near_duplicates import near_duplicate_groups
 from folioflow.llm.quality_classifier import METADATA, fit_quality, quality_chance
+from folioflow.llm.repeated_passages import remove_repeated_passages
 from folioflow.llm.repetition import base_rules_fail, passes_rules, repetition_measures
 from folioflow.llm.source_mix import mix_sources
 from folioflow.llm.token_files import read_token_files, write_token_files
@@ -98,3 +99,12 @@ def apply_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", repetition_measures()("text").alias("m"))
     m = F.col("m")
     return docs.select("doc_id", "m.*", base_rules_fail(m).alias("base_failed"), passes_rules(m).alias("kept"))
+
+
+def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur more than once."""
+    left = remove_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
