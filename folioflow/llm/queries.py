@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.llm.near_duplicates import near_duplicate_groups
+from folioflow.llm.periodic_runs import periodic_runs
 from folioflow.llm.quality_classifier import METADATA, fit_quality, quality_chance
 from folioflow.llm.repeated_passages import remove_repeated_passages
 from folioflow.llm.repetition import base_rules_fail, passes_rules, repetition_measures
@@ -108,3 +109,21 @@ def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every text of ``docs`` (doc_id, text): how many, the longest one, and
+    digests of all of them and of the text in which each keeps only its first period."""
+    found = docs.select("doc_id", periodic_runs()("text").alias("r")).select("doc_id", "r.*")
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("*", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        F.col("best.length"),
+        (-F.col("best.col3")).alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
