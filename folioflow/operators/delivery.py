@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow import KEY
 from folioflow.operators.common import guarded_broadcast, live_shards
 from folioflow.operators.feed import PAYLOAD_COLUMNS
 from folioflow.operators.ranking import positions_within
@@ -33,14 +34,17 @@ def json_batches(docs: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     Absent (NULL) optional fields are left out of each object. Batch numbers start at 0 per shard;
     the last batch of a shard may be short and none is empty.
     """
-    ranked = positions_within(docs, "shard_id", "item_id")
+    # Only keys are numbered, so no document text is sorted or stored for it.
+    positions = positions_within(docs.select(*KEY), "shard_id", "item_id")
+    return json_bodies(docs, positions.select(*KEY, (F.col("position") / F.lit(size)).cast("int").alias("batch_no")))
+
+
+def json_bodies(docs: DataFrame, batch_numbers: DataFrame) -> DataFrame:
+    """One JSON array per batch, from the batch number of each document (shard_id, item_id, batch_no)."""
     payload = F.to_json(F.struct(*PAYLOAD_COLUMNS))
     grouped = (
-        ranked.select(
-            "shard_id",
-            (F.col("position") / F.lit(size)).cast("int").alias("batch_no"),
-            F.struct("item_id", payload.alias("doc")).alias("entry"),
-        )
+        docs.join(batch_numbers, KEY)
+        .select("shard_id", "batch_no", F.struct("item_id", payload.alias("doc")).alias("entry"))
         .groupBy("shard_id", "batch_no")
         .agg(F.array_sort(F.collect_list("entry")).alias("entries"))
     )

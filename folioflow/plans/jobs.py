@@ -7,6 +7,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from folioflow import KEY
 from folioflow.functions import text
-from folioflow.operators import assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, merging, quality, reports, sketches
+from folioflow.operators import (
+    assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, merging, quality, reports, size_batches, sketches,
+)
 from folioflow.plans.run import checkpoint_store, current_checkpoints
 from folioflow.plans.run import run_feed as _run_feed
 from folioflow.session import checkpoint_root, materialise, new_work_dir, write_by_shard
@@ -208,6 +211,30 @@ def run_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_feed(spark, _lib(spark, source_dir), work, delivery.FolderTransport(f"{work}/index"))
 
 
+def feed_changing_shards(
+    spark: SparkSession, source_dir: str, limit: dt.datetime = dt.datetime(2026, 11, 1), state_dir: str | None = None
+) -> DataFrame:
+    """Two runs in a row on tables that are being edited: the first reads changes up to ``limit`` (UTC), the
+    second sends what came later. One row per run and live shard."""
+    lib, work = _lib(spark, source_dir), state_dir or new_work_dir(spark, "two-runs")
+    first = _run_feed(spark, lib, work, delivery.accept_all, run_id=1, limit=limit)
+    second = _run_feed(spark, lib, work, delivery.accept_all, run_id=2)
+    runs = [run.select(F.lit(n).alias("run_no"), "*") for n, run in ((1, first), (2, second))]
+    return runs[0].unionByName(runs[1])
+
+
+def deliver_within_size_limit(
+    spark: SparkSession, source_dir: str, max_bytes: int = size_batches.MAX_BYTES, transport: delivery.Transport = delivery.accept_all
+) -> DataFrame:
+    """A scheduled run's documents, delivered in requests of at most ``max_bytes`` bytes; returns the requests.
+    The receipts are written beside them."""
+    work = new_work_dir(spark, "sized-run")
+    docs = write_by_shard(incremental.incremental_feed(_lib(spark, source_dir)), f"{work}/documents")
+    batches = write_by_shard(size_batches.batches_within_size(docs, max_bytes), f"{work}/batches")
+    delivery.deliver_batches(batches, transport, run_id=0).write.parquet(f"{work}/receipts")
+    return batches
+
+
 def read_live_shard_databases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of all six source tables, from the dumps of the live shard databases that can be read.
 

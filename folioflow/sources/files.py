@@ -14,3 +14,9 @@ def pyarrow_filesystem(uri: str):
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), os.path.abspath(uri)
+
+
+def make_folder(spark, path: str) -> None:
+    """Create a folder, from the Spark driver, unless it is there."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(target)
