@@ -26,6 +26,7 @@ from folioflow.sources import dumps, staging
 from folioflow.sources.tables import SCHEMAS, load_library, table_path
 from folioflow.sources.versioned import VersionedTable
 from folioflow.streaming import alerts as stream_alerts
+from folioflow.streaming import coverage as stream_coverage
 from folioflow.streaming import deletions as stream_deletions
 from folioflow.streaming import documents as stream_documents
 from folioflow.streaming import quarantine as stream_quarantine
@@ -565,6 +566,14 @@ def streaming_document_updates(spark: SparkSession, source_dir: str, max_files_p
     return stream_documents.current_documents(spark, work)
 
 
+def streaming_index_coverage(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The coverage of the index per live shard, kept current while items and deletions stream in."""
+    work, lib = new_work_dir(spark, "stream-coverage"), _lib(spark, source_dir)
+    items, gone = (stream_table(spark, source_dir, t, max_files_per_trigger) for t in ("library_items", "delete_log"))
+    stream_coverage.start_index_coverage(lib, items, gone, work)
+    return stream_coverage.index_coverage(lib, work)
+
+
 # --- staging ---------------------------------------------------------------------------------
 
 def stage_shard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
