@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import KEY
-from folioflow.functions import text
+from folioflow.functions import dates, text
 from folioflow.operators import (
-    assemble, dedup, deletions, delivery, feed, incremental, item_types, matcher, merging, quality, reports, size_batches, sketches,
+    assemble, change_points, dedup, deletions, delivery, dependencies, feed, incremental, item_types, matcher, merging, periods, quality,
+    reports, size_batches, sketches, standalone_pdfs,
 )
 from folioflow.plans.run import checkpoint_store, current_checkpoints
 from folioflow.plans.run import run_feed as _run_feed
@@ -323,6 +324,10 @@ def delivery_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delivery_throughput(_lib(spark, source_dir).receipts)
 
 
+def delivery_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return change_points.delivery_change_points(_lib(spark, source_dir).receipts)
+
+
 def shard_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.shard_failure_streaks(_lib(spark, source_dir).receipts)
 
@@ -352,6 +357,21 @@ def orphan_attachments(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_attachments(lib.attachments, lib.items)
 
 
+def field_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each field, and each pair of fields, implies every other one."""
+    lib = _lib(spark, source_dir)
+    return dependencies.field_dependencies(dependencies.field_values(lib.fields, assemble.live_records(lib.items, lib.catalog)))
+
+
+def field_dependency_exceptions(
+    spark: SparkSession, source_dir: str, field_a: int = assemble.ISBN_FIELD, field_b: int = assemble.ISBN_FIELD, implied_field: int = 110
+) -> DataFrame:
+    """Records that break one rule between fields; by default that an ISBN has one title."""
+    lib = _lib(spark, source_dir)
+    values = dependencies.field_values(lib.fields, assemble.live_records(lib.items, lib.catalog))
+    return dependencies.rule_exceptions(values, field_a, field_b, implied_field)
+
+
 def conflicting_field_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.conflicting_field_values(_lib(spark, source_dir).fields)
 
@@ -400,6 +420,14 @@ def publication_year_histogram(spark: SparkSession, source_dir: str) -> DataFram
     return reports.publication_year_histogram(feed.document_rows(_lib(spark, source_dir)))
 
 
+def publication_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Works per year, each counted in every year of the period that its free-text date means."""
+    lib = _lib(spark, source_dir)
+    records = assemble.pivot_fields(lib.fields).select(*KEY, dates.publication_period()("date").alias("period"))
+    docs = records.join(feed.full_feed(lib).select(*KEY), KEY, "left_semi")
+    return periods.works_per_year(docs, work_clusters(spark, source_dir))
+
+
 def abstract_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.abstract_length_stats(feed.full_feed(_lib(spark, source_dir)))
 
@@ -473,6 +501,12 @@ def resolve_author_identities(spark: SparkSession, source_dir: str) -> DataFrame
     return merging.resolve_author_identities(lib.creators, lib.links)
 
 
+def recognize_standalone_pdfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    lib = _lib(spark, source_dir)
+    docs, clusters = materialise(feed.full_feed(lib), "documents"), materialise(work_clusters(spark, source_dir), "clusters")
+    return standalone_pdfs.recognize_standalone_pdfs(lib.attachments, lib.catalog, docs, clusters, merging.merge_works(docs, clusters))
+
+
 # --- sketches and samples --------------------------------------------------------------------
 
 def approx_distinct_titles(spark: SparkSession, source_dir: str) -> DataFrame:
