@@ -32,6 +32,7 @@ from folioflow.session import materialise
 
 BANDS = 10  # in each collection; with two hashes a band, a pair at 0.8 escapes once in 10,000 times
 _HASHES = 2
+_CROWD = 50  # holders of a shingle from which on sizes decide who meets
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _RANDOM = np.random.default_rng(20240501)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -160,20 +161,37 @@ def _pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     # All but the holders in a shingle's largest component meet every other holder.
     main = (
         ranked.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
-        .groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
-        .filter("components > 1").select("shingle", "main")
+        .groupBy("shingle").agg(
+            F.max_by("component", F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("components"), F.sum("members").alias("holders")
+        )
+        .filter("components > 1").drop("components")
     )
-    mixed = ranked.join(main, "shingle")
-    o, p = mixed.filter("component != main").alias("o"), mixed.alias("p")
+    # Many texts from one template share its shingles. Each of them meets only sets of sizes that what
+    # is left of it can match.
+    n, left = F.col("n"), F.col("left")
+    least, most = F.ceil(percent * n / 100), F.floor(F.least((100 + percent) * left / percent - n, 100 * n / percent))
+    sizes = F.when(most >= least, F.sequence(_size_class(least), _size_class(most))).otherwise(F.array().cast("array<int>"))
+    crowded = F.col("holders") > _CROWD
+    mixed = materialise(ranked.join(main, "shingle").select(
+        *ranked.columns, "main", F.when(crowded, _size_class(n)).otherwise(-1).alias("own"), F.when(crowded, sizes).otherwise(F.array(F.lit(-1))).alias("sizes")
+    ), "shared-shingles")
+    o = mixed.filter("component != main").withColumn("other", F.explode("sizes")).alias("o")
+    p = mixed.withColumn("other", F.explode("sizes")).alias("p")
+    meets = (F.col("o.shingle") == F.col("p.shingle")) & (F.col("o.own") == F.col("p.other")) & (F.col("o.other") == F.col("p.own"))
     met_once = (F.col("p.component") == F.col("p.main")) | (F.col("o.component") > F.col("p.component"))
     return (
-        o.join(p, "shingle")
+        o.join(p, meets)
         .filter((F.col("o.component") != F.col("p.component")) & met_once)
         .filter(_reaches(F.least("o.left", "p.left"), F.col("o.n"), F.col("p.n"), percent))
         .select(F.least("o.node", "p.node").alias("x"), F.greatest("o.node", "p.node").alias("y")).distinct()
     )
 
 
+def _size_class(n: Column) -> Column:
+    """Set sizes up to 50 as they are, larger ones in steps of two percent."""
+    return F.when(n <= 50, n).otherwise(50 + F.ceil(F.log(n / 50.0) / F.log(F.lit(1.02)))).cast("int")
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     group = links.select(F.col("x").alias("node"), F.col("y").alias("group"))
     return connected_components(nodes, group.union(links.select("y", "y")))

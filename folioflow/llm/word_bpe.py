@@ -68,11 +68,11 @@ class MergeTable:
         1). Returns the final symbols, word by word in the order given, and the new lengths."""
         word = np.repeat(np.arange(len(lengths)), lengths)
         done_symbols, done_words = [], []
+        # Rank and result of the pair that begins at each symbol. A merge changes only the pairs next to it.
+        rank, made = np.full(len(symbols), _NO_RANK), np.zeros(len(symbols), np.int64)
+        fresh = np.flatnonzero(word[:-1] == word[1:])
         while len(symbols):
-            rank = np.full(len(symbols), _NO_RANK)
-            made = np.zeros(len(symbols), np.int64)
-            rank[:-1], made[:-1] = self.find(symbols[:-1], symbols[1:])
-            rank[:-1][word[:-1] != word[1:]] = _NO_RANK
+            rank[fresh], made[fresh] = self.find(symbols[fresh], symbols[fresh + 1])
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(word)]))
             over = best == _NO_RANK
@@ -94,7 +94,11 @@ class MergeTable:
             symbols[hits] = made[hits]
             keep = np.ones(len(symbols), bool)
             keep[hits + 1] = False
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, rank, made = symbols[keep], word[keep], rank[keep], made[keep]
+            hits = hits - np.arange(len(hits))  # each earlier merge took one symbol away
+            rank[hits] = _NO_RANK
+            fresh = np.r_[hits[hits > 0] - 1, hits[hits < len(word) - 1]]
+            fresh = fresh[word[fresh] == word[fresh + 1]]
         if not done_symbols:
             return np.zeros(0, np.int64), np.zeros(len(lengths), np.int64)
         word = np.concatenate(done_words)

@@ -3,6 +3,7 @@
 import random
 import re
 
+from folioflow.llm import near_duplicates
 from folioflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, n long"
@@ -61,3 +62,27 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     kept = drop_near_duplicates(df)
     assert kept.columns == df.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 1]
     assert near_duplicate_groups(df.limit(0)).count() == 0
+
+
+def test_texts_from_templates_match_brute_force(spark, monkeypatch):
+    """Texts that share most words with very many others, just below and above the similarity."""
+    monkeypatch.setattr(near_duplicates, "_CROWD", 2)
+    rng = random.Random(9)
+    templates = [[f"t{t}w{i}" for i in range(rng.choice([9, 12, 30, 70]))] for t in range(3)]
+    rows = []
+    for i in range(240):
+        words = list(rng.choice(templates))
+        for _ in range(rng.choice([1, 2, len(words) // 10, len(words) // 8])):
+            words[rng.randrange(len(words))] = f"name{rng.randrange(40)}"
+        rows.append((i, " ".join(words[: rng.choice([len(words), len(words) - 1])])))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    groups = {r.doc_id: (r.n_shingles, r.component_id) for r in got}
+    assert groups == brute_groups(rows, 1, 80) and len({c for _, c in groups.values()}) > 5
+
+
+def test_pairs_just_at_the_similarity_are_found(spark):
+    """Pairs that share exactly four fifths of their shingles: at most one in a thousand may escape."""
+    pairs = 3000
+    rows = [(2 * i + k, " ".join([*(f"p{i}w{j}" for j in range(8)), f"p{i}end{k}"])) for i in range(pairs) for k in (0, 1)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=1)
+    assert found.filter("not kept").count() >= 0.999 * pairs
