@@ -43,38 +43,43 @@ def longest_repeats(codes: np.ndarray, at_least: int = 1) -> np.ndarray:
     # rank[i]: place of the first suffix in order that shares the leading h codes of suffix i.
     order = np.argsort(codes, kind="stable")
     new = np.r_[True, codes[order][1:] != codes[order][:-1]]
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    small = np.int32 if n < 1 << 31 else np.int64  # the ranks of all levels are kept
+    rank = np.empty(n, small)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n, dtype=small), 0))
+    del order, new
     levels, h = [rank], 1
-    open_ = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1)
+    open_ = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1).astype(small)
     while len(open_):
         follow = np.where(open_ + h < n, rank[np.minimum(open_ + h, n - 1)] + 1, 0)
-        key = rank[open_] * (n + 1) + follow
+        key = rank[open_].astype(np.int64) * (n + 1) + follow
         order = np.argsort(key, kind="stable")
         open_, key = open_[order], key[order]
-        group, places = rank[open_], np.arange(len(open_))
+        del order, follow
+        group, places = rank[open_], np.arange(len(open_), dtype=small)
         first = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], places, 0))
         new = np.r_[True, key[1:] != key[:-1]]
+        del key
         start = np.maximum.accumulate(np.where(new, places, 0))
         rank = rank.copy()
         rank[open_] = group + start - first
         levels.append(rank)
         h *= 2
         open_ = open_[~(new & np.r_[new[1:], True])]
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank] = np.arange(n)
+    suffixes = np.empty(n, small)
+    suffixes[rank] = np.arange(n, dtype=small)
     # Common prefix of neighbours, from the widest level down; only neighbours that agree on as
     # many codes as a level at or below at_least covers can be long enough.
     base = min(at_least.bit_length() - 1, len(levels) - 1)
     a, b = suffixes[:-1], suffixes[1:]
     near = levels[base][a] == levels[base][b]
     a, b = a[near], b[near]
-    common = np.zeros(len(a), np.int64)
+    common = np.zeros(len(a), small)
     for k in range(len(levels) - 1, -1, -1):
         x, y = a + common, b + common
         inside = np.maximum(x, y) < n
         x, y = np.minimum(x, n - 1), np.minimum(y, n - 1)
-        common += np.where(inside & (levels[k][x] == levels[k][y]), 1 << k, 0)
+        common += np.where(inside & (levels[k][x] == levels[k][y]), small(1 << k), small(0))
+        levels.pop()
     out = np.zeros(n, np.int64)
     np.maximum.at(out, a, common)
     np.maximum.at(out, b, common)
@@ -82,17 +87,22 @@ def longest_repeats(codes: np.ndarray, at_least: int = 1) -> np.ndarray:
     return out
 
 
+def _word_codes(text: str, first: int) -> np.ndarray:
+    """A number for each word of a text, counted from ``first``; equal words have equal numbers."""
+    words = words_of(text)
+    code = dict(zip(dict.fromkeys(words), range(first, first + len(words))))
+    return np.fromiter(map(code.__getitem__, words), np.int64, len(words))
+
+
 def measure(texts: Iterable[str | None], min_repeat: int) -> dict[str, np.ndarray]:
     """The values of ``FIELDS`` for each text; null counts as empty."""
     rows: dict[str, list[np.ndarray]] = {f: [] for f in FIELDS}
     for some in in_slices(texts):
         codes, sizes, seen = [], [], 0
         for text in some:
-            words = words_of(text)
-            code = dict(zip(dict.fromkeys(words), range(seen, seen + len(words))))
-            seen += len(code)  # no code occurs in two texts, so no repeat spans texts
-            codes.append(np.fromiter(map(code.__getitem__, words), np.int64, len(words)))
-            sizes.append(len(words))
+            codes.append(_word_codes(text, seen))
+            seen = int(codes[-1].max(initial=seen - 1)) + 1  # no code occurs in two texts, so no repeat spans texts
+            sizes.append(len(codes[-1]))
         size = np.array(sizes, np.int64)
         flat = np.concatenate(codes)
         repeat = longest_repeats(flat, min_repeat)
