@@ -50,11 +50,12 @@ def weighted_targets(sizes: dict, weights: Sequence[float], share: float, most:
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Add the document's words, size class and two independent bucket numbers."""
+    """Each document as one struct, ``_doc``, so that no column of its own can clash, with its source,
+    words, size class and two independent bucket numbers."""
     h = F.xxhash64("doc_id", "text")
-    sized = docs.withColumn("_size", count_words("text")).withColumn("_hash", h)
+    sized = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_doc"), "source", count_words("text").alias("_size"), h.alias("_hash"))
     return sized.select(
-        *docs.columns, "_size",
+        "_doc", "source", "_size",
         F.when(F.col("_size") > 0, F.floor(F.log2("_size"))).otherwise(0).cast("int").alias("_class"),
         F.shiftrightunsigned("_hash", 64 - _BUCKET_BITS).cast("int").alias("_bucket"),
         F.shiftrightunsigned("_hash", 64 - 3 * _BUCKET_BITS).bitwiseAND((1 << 2 * _BUCKET_BITS) - 1).cast("int").alias("_fine"),
@@ -108,6 +109,9 @@ def mix_thresholds(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     return fine.groupBy("source").applyInPandas(cut, "source string, _class int, _b1 int, _b2 int")
 
 
+_ADDED = ["size", "source_size", "target", "times", "taken"]
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
     """``docs`` (doc_id, source, text and any other columns) with how often to take each document.
 
@@ -118,8 +122,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     One row per source passes through the driver, as the weights do.
     """
-    added = ["size", "source_size", "target", "times", "taken"]
-    keyed = _with_keys(docs.drop(*added))
+    own = [F.col("_doc").getField(c).alias(c) for c in docs.columns if c not in _ADDED]
+    return _mixed(docs, weights, share, most).select(*own, *_ADDED)
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
+    keyed = _with_keys(docs)
     # The histograms need no texts; they are written once and read for each of the sums.
     slim = materialise(keyed.select(F.col("source").cast("string").alias("source"), "_size", "_class", "_bucket", "_fine"), "mix-sizes")
     sizes = {r.source: r.words for r in slim.groupBy("source").agg(F.sum("_size").alias("words")).collect()}
@@ -137,12 +145,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     more = (F.col("_bucket") < F.col("_b1")) | ((F.col("_bucket") == F.col("_b1")) & (F.col("_fine") < F.col("_b2")))
     times = F.col("_base") + F.when((F.col("_size") > 0) & more, 1).otherwise(0)
     return joined.select(
-        *[joined[c] for c in docs.columns if c not in added],
-        F.col("_size").alias("size"), "source_size", "target", times.alias("times"), (times * F.col("_size")).alias("taken"),
+        "_doc", F.col("_size").alias("size"), "source_size", "target", times.alias("times"), (times * F.col("_size")).alias("taken")
     )
 
 
-def take_mix(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as ``times`` says, without the added columns."""
-    rows = mixed.filter("times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
-    return rows.drop("size", "source_size", "target", "times", "taken", "_copy")
+def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
+    """The mix itself: each of ``docs`` as many times as ``mix_sources`` says, with all its own columns."""
+    rows = _mixed(docs, weights, share, most).filter("times > 0")
+    return rows.select("_doc", F.explode(F.sequence(F.lit(1), "times"))).select("_doc.*")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from folioflow.llm.source_mix import mix_sources, take_mix, weighted_targets
 
@@ -27,6 +28,17 @@ def test_taken_words_come_near_targets(spark):
         own = [r for r in mixed if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=20)  # one document of usual size
-    taken = take_mix(mix_sources(docs.drop("size")))
-    assert taken.columns == ["doc_id", "source", "text"] and taken.count() == sum(r.times for r in mixed)
+    clashing = docs.withColumn("_size", F.lit(7)).withColumn("times", F.lit("x"))
+    taken = take_mix(clashing)
+    assert taken.columns == clashing.columns and taken.count() == sum(r.times for r in mixed)
+    assert taken.filter("size = 1 and _size = 7 and times = 'x'").count() == taken.count()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_times_equal_sorting_by_hash(spark):
+    """Taking documents of one size in the order of their hashes until the target is reached gives the mix."""
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("a b c").alias("text"))
+    rows = mix_sources(docs.withColumn("h", F.xxhash64("doc_id", "text")), weights=[1], share=0.3).collect()
+    rows.sort(key=lambda r: r.h % (1 << 64))
+    taken = [r.times for r in rows]
+    assert taken == [1] * sum(taken) + [0] * (4000 - sum(taken)) and abs(3 * sum(taken) - 0.3 * 12000) <= 3
