@@ -1,7 +1,10 @@
 """From raw documents to token ids, in five stages.
 
 Each stage is a function of (spark, docs, folder of Parquet tables). ``docs`` is what the stage before
-it kept; all but the last return documents with the same columns.
+it kept; all but the last return documents with the same columns. A null or empty text counts as a text
+without words: both classifiers score it like any other, it is no copy of anything, and it encodes to no
+ids. Rows of one doc_id are one document and stay or go together; a row without doc_id is never
+dropped as a copy.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folioflow.llm.near_duplicates import drop_near_duplicates
 from folioflow.llm.quality_classifier import METADATA, fit_quality, quality_chance
 from folioflow.llm.queries import GOOD_FROM, TOXIC_FROM, tokenizer_file
-from folioflow.llm.source_mix import mix_sources, take_mix
+from folioflow.llm.source_mix import take_mix
 from folioflow.llm.toxicity import fit_toxicity, toxicity_grades
 from folioflow.llm.word_bpe import word_bpe
 from folioflow.session import materialise
@@ -36,7 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources by weight to one and a half times the words that came in; favoured documents come twice."""
-    return take_mix(mix_sources(docs))
+    return take_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
