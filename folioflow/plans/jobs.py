@@ -554,11 +554,17 @@ def current_index_state(spark: SparkSession, source_dir: str, index_dir: str | N
 def reconcile_index_with_source(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """What the stored index table in ``index_dir`` holds, compared with what it should hold now.
 
-    Where no index has been stored yet, every document is missing.
+    Without ``index_dir`` the index is taken as a first run leaves it: it holds every document sent, and
+    no deletion has been applied to it yet.
     """
     lib = _lib(spark, source_dir)
-    expected = deletions.current_index_state(feed.document_rows(lib), lib.deletions)
-    held = VersionedTable(spark, index_dir).read() if index_dir else None
+    store = VersionedTable(spark, index_dir or new_work_dir(spark, "first-index"))
+    rows = feed.document_rows(lib)
+    if not index_dir:
+        rows = materialise(rows, "documents")
+        store.write(rows.select(*feed.DOCUMENT_COLUMNS))
+    expected = deletions.current_index_state(rows, lib.deletions)
+    held = store.read()
     if held is None:
         held = spark.createDataFrame([], expected.schema)
     return deletions.reconcile_index_with_source(held, expected)

@@ -41,3 +41,9 @@ def test_reconciliation_reads_the_stored_index(spark):
     VersionedTable(spark, index).write(older.unionByName(gone))
     got = {tuple(r) for r in jobs.reconcile_index_with_source(spark, source, index).collect()}
     assert got == {(a.shard_id, a.item_id, "stale"), (b.shard_id, b.item_id, "missing"), (a.shard_id, -1, "orphaned")}
+
+
+def test_deletions_not_yet_applied_are_orphaned(spark, sf001):
+    found = {(r.shard_id, r.item_id): r.status for r in jobs.reconcile_index_with_source(spark, sf001).collect()}
+    gone = jobs.full_feed(spark, sf001).join(jobs.current_index_state(spark, sf001), ["shard_id", "item_id"], "left_anti")
+    assert found == {(r.shard_id, r.item_id): "orphaned" for r in gone.collect()} and found
