@@ -6,7 +6,7 @@ already found needs no visit. ``relax`` multiplies that bound: 1 keeps the searc
 earlier and may miss neighbours.
 
 Shards hold a bounded number of vectors, dealt by a hash of their ids. Queries travel in blocks to
-every shard, and the best of all shards are the result.
+every shard, whose tree is read once for all of them, and the best of all shards are the result.
 """
 
 from __future__ import annotations
@@ -67,23 +67,34 @@ class VantageTree(NamedTuple):
         ties to the smaller id. Where there are fewer, infinite distances fill the rows."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), np.iinfo(np.int64).max)
-
-        def meet(q: np.ndarray, lo: int, hi: int) -> np.ndarray:
-            d = _distances(queries[q], self.vectors[lo:hi])
-            ids = np.broadcast_to(self.ids[lo:hi], d.shape)
-            rivals = np.where(ids == query_ids[q][:, None], np.inf, d)
-            all_d, all_ids = np.c_[best[q], rivals], np.c_[found[q], ids]
-            order = np.lexsort((all_ids, all_d), axis=1)[:, :k]
-            best[q], found[q] = np.take_along_axis(all_d, order, 1), np.take_along_axis(all_ids, order, 1)
-            return d
+        norms, query_norms = (self.vectors**2).sum(1), (queries**2).sum(1)
+        # What rounding can add to a squared distance taken from norms and products, per unit of norm.
+        doubt = 16 * (queries.shape[1] + 4) * np.finfo(np.float64).eps
+        step = max(1, _BLOCK_VALUES // max(1, _LEAF * queries.shape[1]))
+
+        def meet(q: np.ndarray, lo: int, hi: int) -> None:
+            """Screen with one matrix product, then measure exactly what may be among the k nearest."""
+            norm = query_norms[q][:, None] + norms[lo:hi]
+            least = norm * (1 - doubt) - 2 * (queries[q] @ self.vectors[lo:hi].T)
+            # Negated, so that distances too large for the screen are measured as well.
+            rows, cols = np.nonzero(~(least > best[q, -1:] ** 2) & (self.ids[lo:hi] != query_ids[q][:, None]))
+            d = np.sqrt(((queries[q[rows]] - self.vectors[lo + cols]) ** 2).sum(-1))
+            owner = np.r_[np.repeat(np.arange(len(q)), k), rows]
+            all_d, all_ids = np.r_[best[q].ravel(), d], np.r_[found[q].ravel(), self.ids[lo + cols]]
+            order = np.lexsort((all_ids, all_d, owner))
+            held = k + np.bincount(rows, minlength=len(q))
+            first = order[(np.cumsum(held) - held)[:, None] + np.arange(k)]
+            best[q], found[q] = all_d[first], all_ids[first]
 
         def visit(q: np.ndarray, lo: int, hi: int) -> None:
             if not len(q) or lo >= hi:
                 return
             if hi - lo <= _LEAF:
-                meet(q, lo, hi)
+                for i in range(0, len(q), step):
+                    meet(q[i : i + step], lo, hi)
                 return
-            d = meet(q, lo, lo + 1)[:, 0]
+            d = _distances(queries[q], self.vectors[lo : lo + 1])[:, 0]
+            meet(q, lo, lo + 1)
             middle = lo + 1 + (hi - lo - 1) // 2
             # Nearest that each half can be, less what rounding may add.
             inner = (d - self.inner_far[lo]) * relax * (1 - 1e-9) - 1e-12
@@ -131,33 +142,34 @@ def nearest_vectors(
 
     def plant(rows: pd.DataFrame) -> pd.DataFrame:
         tree = VantageTree.build(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]))
-        return pd.DataFrame([[rows["dim"].iloc[0], rows["shard"].iloc[0], *(a.tobytes() for a in tree)]])
+        return pd.DataFrame([[rows["dim"].iloc[0], rows["shard"].iloc[0], -1, *(a.tobytes() for a in tree)]])
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([[rows["dim"].iloc[0], rows["block"].iloc[0], rows["vec_id"].to_numpy().tobytes(), _matrix(rows["embedding"]).tobytes()]])
 
     trees = (
         good.withColumn("shard", F.pmod(part, F.lit(shards)).cast("int")).groupBy("dim", "shard")
-        .applyInPandas(plant, "dim int, shard int, ids binary, vectors binary, inner_far binary, outer_near binary")
+        .applyInPandas(plant, "dim int, shard int, block int, ids binary, vectors binary, inner_far binary, outer_near binary")
     )
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([[rows["dim"].iloc[0], rows["vec_id"].to_numpy().tobytes(), _matrix(rows["embedding"]).tobytes()]])
-
     asked = (
         good.filter("asks").withColumn("block", F.pmod(part, F.lit(blocks)).cast("int")).groupBy("dim", "block")
-        .applyInPandas(pack, "dim int, query_ids binary, queries binary")
+        .applyInPandas(pack, "dim int, block int, ids binary, vectors binary")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
+    # Each tree comes once, followed by all blocks of queries.
+    visits = trees.unionByName(asked, allowMissingColumns=True).repartition("dim", "shard").sortWithinPartitions("dim", "shard", "block")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, place = None, None
         for row in (r for batch in batches for r in batch.itertuples(index=False)):
-            tree = VantageTree(
-                np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors).reshape(-1, row.dim),
-                np.frombuffer(row.inner_far), np.frombuffer(row.outer_near),
-            )
-            query_ids = np.frombuffer(row.query_ids, np.int64)
-            d, ids = tree.search(query_ids, np.frombuffer(row.queries).reshape(-1, row.dim), k, relax)
-            out = pd.DataFrame({"query_id": np.repeat(query_ids, k), "vec_id": ids.ravel(), "score": d.ravel()})
-            yield out[np.isfinite(out["score"])]
-
-    found = trees.join(asked, ["dim", "shard"]).mapInPandas(search, "query_id long, vec_id long, score double")
+            ids, rows = np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors).reshape(-1, row.dim)
+            if row.block < 0:
+                tree, place = VantageTree(ids, rows, np.frombuffer(row.inner_far), np.frombuffer(row.outer_near)), (row.dim, row.shard)
+            elif place == (row.dim, row.shard):  # else no vector of this length is in the shard
+                d, near = tree.search(ids, rows, k, relax)
+                out = pd.DataFrame({"query_id": np.repeat(ids, k), "vec_id": near.ravel(), "score": d.ravel()})
+                yield out[np.isfinite(out["score"])]
+
+    found = visits.mapInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

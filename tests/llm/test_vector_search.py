@@ -26,6 +26,24 @@ def test_matches_brute_force_with_copies_and_odd_rows(spark):
     assert nearest_vectors(df.limit(0), asks).count() == 0
 
 
+def test_distances_far_from_the_origin_stay_exact():
+    """Vectors close together but far out, where a matrix product alone would mix up the order."""
+    rng = np.random.default_rng(3)
+    vectors = 1e6 + rng.normal(size=(700, 16)) * 1e-3
+    tree = VantageTree.build(np.arange(700), vectors)
+    d, ids = tree.search(np.arange(0, 700, 7), vectors[::7], 5)
+    for row, query in enumerate(range(0, 700, 7)):
+        assert list(zip(d[row], ids[row])) == brute(range(700), vectors, query, 5)
+
+
+def test_trees_are_not_repeated_for_blocks_of_queries(spark):
+    df = spark.range(50).selectExpr("id vec_id", "array(cast(id as double), 1d) embedding")
+    found = nearest_vectors(df, F.lit(True), k=3, shard_rows=7, block_rows=4)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.query_id, r.rank): r.vec_id for r in found.collect()}
+    assert len(got) == 150 and [got[20, r] for r in (1, 2, 3)] == [19, 21, 18]
+
+
 def test_relaxed_search_keeps_most_neighbours():
     rng = np.random.default_rng(2)
     vectors = np.concatenate([rng.normal(size=(200, 8)) + 20 * rng.normal(size=8) for _ in range(20)])
