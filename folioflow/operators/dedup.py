@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow import KEY
-from folioflow.functions.fingerprint import fold_udf, title_fingerprint, title_words
+from folioflow.functions.fingerprint import folded, title_fingerprint, title_words
 from folioflow.functions.text import doi_key, extract_doi, extract_isbn, extract_pmid, trim_whitespace
 from folioflow.operators.assemble import assemble_records, stored_pdfs
 from folioflow.operators.graph import connected_components
@@ -109,7 +109,7 @@ def named_creators(creators: DataFrame) -> DataFrame:
     """Creator rows that have a name, with a key that ignores case, outer white space and Unicode form."""
 
     def part(c):
-        return F.coalesce(fold_udf(trim_whitespace(F.col(c))), F.lit(""))
+        return F.coalesce(folded(trim_whitespace(F.col(c))), F.lit(""))
 
     return creators.select(
         "shard_id", "creator_id", "first_name", "last_name",

@@ -5,7 +5,7 @@ import unicodedata
 
 import pytest
 
-from folioflow.functions.fingerprint import fingerprint_text, words_of
+from folioflow.functions.fingerprint import fingerprint_text, folded, title_fingerprint, title_words, words_of
 from folioflow.plans import jobs
 from tests.helpers import bag
 
@@ -26,6 +26,22 @@ def test_fingerprint_laws():
     assert words_of("A-b  c,d") == ["a", "b", "c", "d"]
 
 
+def test_fingerprints_and_words_of_ascii_and_other_text(spark):
+    """Native expressions for ASCII and the functions for other text follow one rule."""
+    texts = ["Data-base 2_x", "", "--", "A\nB c", "Caf\u00e9 DATA", "\u212bngstr\u00f6m_3", "Stra\u00dfe \u2167", "\u0661\u0662 x", None]
+
+    def parts(text):
+        marks = [c if unicodedata.category(c)[0] in "LN" else " " for c in unicodedata.normalize("NFKC", text).casefold()]
+        return "".join(marks).split()
+
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = df.select("t", title_fingerprint("t").alias("f"), title_words("t").alias("w"), folded("t").alias("c")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        want = (None, None, None) if r.t is None else ("".join(parts(r.t)) or None, parts(r.t), unicodedata.normalize("NFKC", r.t).casefold())
+        assert (r.f, r.w, r.c) == want
+
+
 def test_title_fingerprints(spark, odd_dir, records):
     got = bag(jobs.title_fingerprints(spark, odd_dir).collect())
     want = bag((s, i, t, fingerprint_text(t), None if fingerprint_text(t) is None else len(fingerprint_text(t))) for s, i, t in records)
