@@ -44,7 +44,7 @@ def start_hourly_deletions(
     on_time = stream.filter(~late).withColumn("window_start", F.date_trunc("hour", "deleted_at"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        add_batch(store, batch.groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias("n_rows")), batch_id)
+        add_batch(store, batch.groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias("n_rows")), batch_id, combine=_sum_counts)
 
     run_until_caught_up(
         lambda: stream.filter(late)
@@ -59,11 +59,14 @@ def start_hourly_deletions(
     )
 
 
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOURLY_KEY).agg(F.sum("n_rows").alias("n_rows"))
+
+
 def hourly_deletions(spark: SparkSession, work_dir: str) -> DataFrame:
     """Deletions and distinct deleted items per shard and hour, over all micro-batches."""
     counts = VersionedTable(spark, f"{work_dir}/counts").read_all(HOURLY_SCHEMA)
-    per_item = counts.groupBy(*HOURLY_KEY).agg(F.sum("n_rows").alias("n_rows"))
-    return per_item.groupBy("shard_id", "window_start").agg(
+    return _sum_counts(counts).groupBy("shard_id", "window_start").agg(
         F.sum("n_rows").alias("n_deletions"), F.count(F.lit(1)).alias("n_items")
     )
 
@@ -82,7 +85,7 @@ def start_latest_deletions(stream: DataFrame, work_dir: str, trigger: dict | Non
             F.min("logged_at").alias("first_logged_at"),
             F.count(F.lit(1)).alias("n_rows"),
         )
-        add_batch(store, per_item, batch_id)
+        add_batch(store, per_item, batch_id, combine=_per_item)
 
     run_until_caught_up(
         lambda: stream.writeStream.foreachBatch(add)
@@ -92,11 +95,14 @@ def start_latest_deletions(stream: DataFrame, work_dir: str, trigger: dict | Non
     )
 
 
-def latest_deletions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Per item the latest deletion, first log time and log row count, over all micro-batches."""
-    batches = VersionedTable(spark, f"{work_dir}/latest").read_all(LATEST_SCHEMA)
+def _per_item(batches: DataFrame) -> DataFrame:
     return batches.groupBy(*KEY).agg(
         F.max("deleted_at").alias("deleted_at"),
         F.min("first_logged_at").alias("first_logged_at"),
         F.sum("n_rows").alias("n_rows"),
     )
+
+
+def latest_deletions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per item the latest deletion, first log time and log row count, over all micro-batches."""
+    return _per_item(VersionedTable(spark, f"{work_dir}/latest").read_all(LATEST_SCHEMA))

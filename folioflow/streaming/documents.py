@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folioflow import KEY
 from folioflow.operators.feed import DOCUMENT_COLUMNS, document_rows
 from folioflow.sources.versioned import VersionedTable
-from folioflow.streaming.common import add_batch, run_until_caught_up
+from folioflow.streaming.common import add_batch, around_items, run_until_caught_up
 
 INDEX_COLUMNS = [*DOCUMENT_COLUMNS, "last_seen_at"]
 _CHANGES_SCHEMA = (
@@ -28,21 +28,26 @@ def add_item_changes(lib, store: VersionedTable, batch: DataFrame, batch_id: int
     """Add the rebuilt documents of one micro-batch's items, and a row without a document for each
     item that yields none."""
     seen = batch.groupBy(*KEY).agg(F.max("modified_at").alias("last_seen_at"))
-    docs = document_rows(lib, keys=seen.select(*KEY), parents=batch).select(*DOCUMENT_COLUMNS, F.lit(True).alias("present"))
+    docs = document_rows(around_items(lib, seen), keys=seen.select(*KEY), parents=batch).select(*DOCUMENT_COLUMNS, F.lit(True).alias("present"))
     changes = seen.join(docs, KEY, "left").select(
         *DOCUMENT_COLUMNS, "present", "last_seen_at", F.lit(batch_id).cast("long").alias("batch_id")
     )
-    add_batch(store, changes, batch_id)
+    add_batch(store, changes, batch_id, combine=_newest)
 
 
-def current_documents(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The index table: each record's document as its newest micro-batch left it."""
-    changes = VersionedTable(spark, f"{work_dir}/index").read_all(_CHANGES_SCHEMA)
+def _newest(changes: DataFrame) -> DataFrame:
+    """Each record as its newest micro-batch left it, with the newest item time of all."""
     payload = [c for c in DOCUMENT_COLUMNS if c not in KEY]
     newest = changes.groupBy(*KEY).agg(
-        F.max_by(F.struct(*payload, "present"), "batch_id").alias("doc"), F.max("last_seen_at").alias("last_seen_at")
+        F.max_by(F.struct(*payload, "present", "batch_id"), "batch_id").alias("doc"), F.max("last_seen_at").alias("last_seen_at")
     )
-    return newest.filter("doc.present").select(*KEY, *[f"doc.{c}" for c in payload], "last_seen_at")
+    return newest.select(*KEY, *[f"doc.{c}" for c in payload], "doc.present", "last_seen_at", "doc.batch_id")
+
+
+def current_documents(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The index table: each record's document as its newest micro-batch left it."""
+    changes = VersionedTable(spark, f"{work_dir}/index").read_all(_CHANGES_SCHEMA)
+    return _newest(changes).filter("present").select(*INDEX_COLUMNS)
 
 
 def start_document_updates(lib, stream: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
