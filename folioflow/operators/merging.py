@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow import KEY
@@ -63,20 +63,26 @@ def resolve_author_identities(creators: DataFrame, links: DataFrame) -> DataFram
     entry, the number of entries and the distinct items linked to any of them. Entries without a
     name stand alone.
 
-    Only names that several entries hold are paired with the co-authors on their items.
+    Only names that several entries hold are paired with the co-authors on their items. Names are numbered, so
+    these pairs are small, and entries are linked to the smallest one with the same name and co-author: however
+    many co-authors two entries share, that is mostly one link.
     """
     entry, item = ["shard_id", "creator_id"], ["shard_id", "item_id"]
-    named = materialise(named_creators(creators).select(*entry, "name_key"), "named-creators")
+    named = materialise(named_creators(creators).select(*entry, "name_key").distinct(), "named-creators")
+    names = materialise(
+        named.groupBy("name_key").agg(F.count(F.lit(1)).alias("n")).withColumn("name", F.monotonically_increasing_id()), "names"
+    )
     links = links.select(*item, "creator_id").distinct()
-    on_items = materialise(links.join(named, entry), "named-links")
-    repeated = named.groupBy("name_key").agg(F.count_distinct(*entry).alias("n")).filter("n > 1").select("name_key")
-    names = on_items.select(*item, F.col("name_key").alias("coauthor")).distinct()
-    memberships = (
-        on_items.join(repeated, "name_key", "left_semi").join(names, item).filter("name_key != coauthor")
-        .select(F.struct(*entry).alias("node"), F.struct("name_key", "coauthor").alias("group"))
+    on_items = materialise(
+        links.join(named.join(names, "name_key").select(*entry, "name", (F.col("n") > 1).alias("repeated")), entry), "named-links"
     )
+    coauthors = on_items.select(*item, F.col("name").alias("coauthor")).distinct()
+    met = on_items.filter("repeated").join(coauthors, item).filter("name != coauthor").select(*entry, "name", "coauthor")
+    alike, node = Window.partitionBy("name", "coauthor"), F.struct(*entry)
+    linked = met.select(node.alias("node"), F.min(node).over(alike).alias("group"), F.max(node).over(alike).alias("last"))
+    memberships = materialise(linked.filter("group != last").select("node", "group").distinct(), "alike-creators")
     persons = materialise(
-        connected_components(creators.select(F.struct(*entry).alias("node")), memberships).select("node.*", F.col("component").alias("person")),
+        connected_components(creators.select(node.alias("node")), memberships).select("node.*", F.col("component").alias("person")),
         "persons",
     )
     entries = persons.groupBy("person").agg(F.count(F.lit(1)).alias("n_entries"))

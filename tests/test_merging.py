@@ -58,3 +58,20 @@ def test_persons_match_all_pairs(spark):
     )
     assert sorted(map(tuple, got.collect())) == want
     assert max(sizes.values()) > 2
+
+
+def test_entries_with_many_common_coauthors_are_linked_once(spark, monkeypatch):
+    """Two entries of one name share twenty co-authors: one link says as much as twenty."""
+    from folioflow.operators import merging
+
+    links_used = []
+    components = merging.connected_components
+    monkeypatch.setattr(merging, "connected_components", lambda nodes, m: links_used.append(m.count()) or components(nodes, m))
+    creators = [(s, c, "Ada" if c == 0 else f"Name{c}", None) for s in (1, 2) for c in range(21)]
+    links = [(s, 5, c, 1, c) for s in (1, 2) for c in range(21)]
+    got = resolve_author_identities(
+        spark.createDataFrame(creators, "shard_id int, creator_id long, first_name string, last_name string"),
+        spark.createDataFrame(links, "shard_id int, item_id long, creator_id long, creator_type_id int, order_index int"),
+    ).collect()
+    assert sorted(map(tuple, got)) == [(s, c, 1, c, 2, 2) for s in (1, 2) for c in range(21)]
+    assert links_used == [42]
