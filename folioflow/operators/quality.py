@@ -9,20 +9,33 @@ from folioflow import KEY
 from folioflow.functions.text import is_blank
 from folioflow.operators.assemble import PDF_MIME
 from folioflow.operators.common import distinct_items, guarded_broadcast, is_record_type
-from folioflow.session import write_by_shard
+from folioflow.session import materialise, write_by_shard
 
 
 def _item_keys(items: DataFrame) -> DataFrame:
     return items.select(*KEY).distinct()
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Only rows whose hash occurs again are compared, so long values of others stay in place."""
+    hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    again = materialise(
+        hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("row_hash"), "repeated-rows"
+    )
+    single = hashed.join(again, "row_hash", "left_anti").select(rows.columns)
+    return single.unionByName(hashed.join(again, "row_hash", "left_semi").select(rows.columns).distinct())
+
+
 def split_orphan_fields(fields: DataFrame, items: DataFrame, deletions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) attribute rows; quarantined rows have no item row in their shard."""
-    rows = fields.distinct()
-    keys = _item_keys(items)
-    clean = rows.join(keys, KEY, "left_semi")
+    rows = _without_repeats(fields)
+    # Items are matched by their keys alone. Few keys are missing as a rule, and then no value moves for them.
+    missing = materialise(fields.select(*KEY).distinct().join(_item_keys(items), KEY, "left_anti"), "missing-items")
+    # A row without a key has no item either.
+    clean = rows.filter(F.col("shard_id").isNotNull() & F.col("item_id").isNotNull()).join(missing, KEY, "left_anti")
     deleted = deletions.select(*KEY).distinct().withColumn("logged_deleted", F.lit(True))
-    orphans = rows.join(keys, KEY, "left_anti").join(deleted, KEY, "left").select(
+    found = [F.col(f"r.{k}").eqNullSafe(F.col(f"m.{k}")) for k in KEY]
+    orphans = rows.alias("r").join(missing.alias("m"), found, "left_semi").join(deleted, KEY, "left").select(
         "shard_id", "item_id", "field_id", "value",
         F.coalesce("logged_deleted", F.lit(False)).alias("logged_deleted"),
     )
