@@ -18,3 +18,18 @@ def test_workers_order_and_failures(spark):
     for r in sent:
         assert sum(o.started_at <= r.started_at < o.finished_at for o in sent) <= 3
         assert all(o.finished_at <= r.started_at for o in sent if o.shard_id == r.shard_id and o.batch_no < r.batch_no)
+
+
+def test_large_bodies_reach_python_a_few_at_a_time(spark):
+    from folioflow.session import few_rows_at_once
+
+    def sizes(frames):
+        for frame in frames:
+            yield frame.head(1).assign(id=len(frame))
+
+    rows = spark.range(0, 1000, 1, 1).mapInPandas(sizes, "id long")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with few_rows_at_once(spark, 50):
+        assert [r.id for r in rows.collect()] == [50] * 20
+    assert spark.conf.get(key) == before
