@@ -12,15 +12,16 @@ from folioflow.operators.common import on_live_shards
 _WORK = ["work_shard_id", "work_item_id"]
 
 
-def recognize_standalone_pdfs(attachments: DataFrame, catalog: DataFrame, docs: DataFrame, clusters: DataFrame, works: DataFrame) -> DataFrame:
-    """For each standalone PDF on a live shard, how many documents (n_docs) and works (n_works) hold the
-    same file, and the work with the most of them, on ties the smallest, with its merged document.
+def _standalone(attachments: DataFrame, catalog: DataFrame) -> DataFrame:
+    pdfs = on_live_shards(stored_pdfs(attachments).filter(F.col("storage_hash") != ""), catalog)
+    return pdfs.filter(F.col("source_item_id").isNull()).select(*KEY, "storage_hash").distinct()
 
-    ``clusters`` gives each document's work and ``works`` the works' merged documents. Every file is
-    looked up once, however many standalone copies it has.
-    """
+
+def works_of_files(attachments: DataFrame, catalog: DataFrame, docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """For each file of a standalone PDF that documents hold too: how many (n_docs), of how many works (n_works),
+    and the work with the most of them, on ties the smallest."""
+    alone = _standalone(attachments, catalog)
     pdfs = on_live_shards(stored_pdfs(attachments).filter(F.col("storage_hash") != ""), catalog)
-    alone = pdfs.filter(F.col("source_item_id").isNull()).select(*KEY, "storage_hash").distinct()
     held = (
         pdfs.filter(F.col("source_item_id").isNotNull())
         .select("shard_id", F.col("source_item_id").alias("item_id"), "storage_hash")
@@ -31,7 +32,18 @@ def recognize_standalone_pdfs(attachments: DataFrame, catalog: DataFrame, docs:
     per_work = held.groupBy("storage_hash", *_WORK).agg(F.count(F.lit(1)).alias("n"))
     best = F.min(F.struct((-F.col("n")).alias("less"), *_WORK)).alias("best")
     per_file = per_work.groupBy("storage_hash").agg(F.sum("n").alias("n_docs"), F.count(F.lit(1)).alias("n_works"), best)
-    named = per_file.select("storage_hash", "n_docs", "n_works", *(f"best.{c}" for c in _WORK)).join(
+    return per_file.select("storage_hash", "n_docs", "n_works", *(f"best.{c}" for c in _WORK))
+
+
+def recognize_standalone_pdfs(attachments: DataFrame, catalog: DataFrame, docs: DataFrame, clusters: DataFrame, works: DataFrame) -> DataFrame:
+    """For each standalone PDF on a live shard, how many documents (n_docs) and works (n_works) hold the
+    same file, and the work with the most of them, on ties the smallest, with its merged document.
+
+    ``clusters`` gives each document's work and ``works`` the works' merged documents. Every file is
+    looked up once, however many standalone copies it has.
+    """
+    alone = _standalone(attachments, catalog)
+    named = works_of_files(attachments, catalog, docs, clusters).join(
         works.select(*_WORK, "title", "authors", "abstract", "year", "identifiers"), _WORK
     )
     return alone.join(named, "storage_hash", "left").select(

@@ -36,3 +36,15 @@ def test_each_pdf_is_named_by_the_work_with_most_copies(spark, folder):
         expected.add((alone.shard_id, alone.item_id, alone.storage_hash, len(holders), len(n), *(best or (None, None)), *(merged[best] if best else [None] * 5)))
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
     assert sum(r.n_docs > 0 for r in got) > 5
+
+
+def test_only_works_that_name_a_file_are_merged(spark, sf001, monkeypatch):
+    from folioflow.operators import merging
+    from folioflow.plans import jobs
+
+    merged = []
+    merge_works = merging.merge_works
+    monkeypatch.setattr(merging, "merge_works", lambda docs, clusters: merged.append(merge_works(docs, clusters)) or merged[0])
+    got = jobs.recognize_standalone_pdfs(spark, sf001)
+    naming = {(r.work_shard_id, r.work_item_id) for r in got.collect() if r.n_docs}
+    assert naming == {(r.work_shard_id, r.work_item_id) for r in merged[0].collect()}
