@@ -1,6 +1,7 @@
 """The item type model beats always guessing the most common type on held-out records."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,41 @@ def test_learns_a_type_marked_by_a_field(spark):
     assert len(got) == 40
     assert all(r.predicted_type == r.actual_type for r in got)
     assert {r.predicted_type for r in got} <= {2, 4}
+
+
+def mixed_library(spark, n):
+    """Records of three types whose made-up titles share most words, so that no word settles the type."""
+    draw = random.Random(7)
+    t = dt.datetime(2024, 1, 1)
+    items, fields = [], []
+    for i in range(1, n + 1):
+        kind = draw.choice([2, 4, 7])
+        words = [f"w{int(1500 * draw.random() ** 4) + 5 * kind}" for _ in range(60)]
+        items.append((1, i, kind, t))
+        fields.append((1, i, 110, " ".join(words)))
+    return make_library(spark, catalog=[(1, 1, "a", "up")], items=items, fields=fields)
+
+
+def test_training_takes_few_passes_over_the_records(spark):
+    lib = mixed_library(spark, 1500)
+    sc = spark.sparkContext
+    sc.setJobGroup("type-model-passes", "count the jobs of training")
+    try:
+        got = item_types.item_type_classifier(lib).collect()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(got) == 300
+    assert sum(r.predicted_type == r.actual_type for r in got) > 0.5 * len(got)
+    assert len(sc.statusTracker().getJobIdsForGroup("type-model-passes")) < 70
+
+
+def test_tasks_learn_together(spark, monkeypatch):
+    """Weights learned by many tasks on small shares are about as good as those of a single task."""
+    lib = mixed_library(spark, 1500)
+
+    def right():
+        return sum(r.predicted_type == r.actual_type for r in item_types.item_type_classifier(lib).collect())
+
+    alone = right()
+    monkeypatch.setattr(item_types, "TASK_RECORDS", 200)
+    assert right() >= alone - 15
