@@ -5,12 +5,15 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
+from folioflow.operators import feed
 from folioflow.operators.delivery import FolderTransport, accept_all
+from folioflow.operators.feed import full_feed
 from folioflow.operators.incremental import incremental_feed
 from folioflow.plans.missed import missed_changes
 from folioflow.plans.run import current_checkpoints, run_feed
 from folioflow.session import new_work_dir
-from folioflow.sources.tables import SCHEMAS
+from folioflow.sources.tables import SCHEMAS, load_library
+from tests.conftest import data_root
 from tests.helpers import bag, day, make_library
 
 SHARDS = {1: 250, 2: 120, 3: 30}
@@ -104,3 +107,22 @@ def test_exactly_the_edited_documents_are_missed(spark):
     assert incremental_feed(lib).filter("shard_id = 1").count() == 250
     found = missed_changes(spark, replace(lib, fields=lib.fields.replace("Title 8", "New", "value")), work).collect()
     assert found == []
+
+
+def test_only_changed_documents_are_put_together_again(spark, monkeypatch):
+    assembled, assemble = [], feed.assemble_records
+    monkeypatch.setattr(feed, "assemble_records", lambda *a, **kw: assembled.append(kw["keys"]) or assemble(*a, **kw))
+    lib, work = library(spark), new_work_dir(spark, "missed")
+    missed_changes(spark, lib, work)
+    assert assembled == [None]
+    missed_changes(spark, replace(lib, fields=lib.fields.replace("Title 8", "New", "value")), work)
+    assert assembled[1] is None and {tuple(r) for r in assembled[2].collect()} == {(1, 8), (2, 8), (3, 8)}
+    assert len(assembled) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_run_picked_from_all_documents_equals_one_put_together(spark, folder):
+    lib = load_library(spark, f"{data_root()}/{folder}")
+    lib = replace(lib, items=lib.items.unionByName(lib.items.limit(50)), fields=lib.fields.unionByName(lib.fields.limit(50)))
+    whole, picked = incremental_feed(lib).collect(), incremental_feed(lib, docs=full_feed(lib)).collect()
+    assert bag(picked) == bag(whole) and whole
