recognize_standalone_pdfs: put records together once for finding works

Symptom: Naming standalone PDFs read the attribute rows six times: once for the documents and five times to find which records are the same work.
Evidence: Over 0.12 GB the job read 15.0 million rows and shuffled 656 MB. Each kind of identifier had its own pass over records put together anew, and all documents were shuffled to merge the few works that name a file.
Fix: work_clusters stores its records with the columns it needs and takes all identifiers from them in one pass. The works of files are looked up once, and their members are stored, so that a small set is sent to the documents instead.
Effect: at 1 GB of input CPU 1243 -> 1338 s, shuffle 6.52 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 3.93 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 4842 -> 3200 s, shuffle 40.39 -> 23.08 GB, spill 0.00 -> 0.00 GB, read 47.43 -> 23.77 GB, longest task 15 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1092 -> 888 s, shuffle 5.15 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 3.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow import KEY
@@ -254,20 +254,17 @@ def near_duplicate_titles(fingerprints: DataFrame, threshold_num: int = 9, thres
 def work_clusters(records: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """Records grouped into works: connected through a shared DOI, ISBN, PMID or fingerprint."""
     node = F.struct("shard_id", "item_id")
-    ids = records.select(
-        *KEY,
-        doi_key(extract_doi("doi")).alias("doi"),
-        extract_isbn("isbn").alias("isbn"),
-        extract_pmid("extra").alias("pmid"),
+
+    def group(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    ids = F.array(
+        group("doi", doi_key(extract_doi("doi"))), group("isbn", extract_isbn("isbn")), group("pmid", extract_pmid("extra"))
     )
-    fp = fingerprints.select(*KEY, "fingerprint")
     memberships = (
-        ids.select(node.alias("node"), F.struct(F.lit("doi").alias("kind"), F.col("doi").alias("value")).alias("group"), F.col("doi").alias("v"))
-        .unionByName(ids.select(node.alias("node"), F.struct(F.lit("isbn").alias("kind"), F.col("isbn").alias("value")).alias("group"), F.col("isbn").alias("v")))
-        .unionByName(ids.select(node.alias("node"), F.struct(F.lit("pmid").alias("kind"), F.col("pmid").alias("value")).alias("group"), F.col("pmid").alias("v")))
-        .unionByName(fp.select(node.alias("node"), F.struct(F.lit("title").alias("kind"), F.col("fingerprint").alias("value")).alias("group"), F.col("fingerprint").alias("v")))
-        .filter(F.col("v").isNotNull())
-        .drop("v")
+        records.select(node.alias("node"), F.explode(ids).alias("group"))
+        .unionByName(fingerprints.select(node.alias("node"), group("title", F.col("fingerprint")).alias("group")))
+        .filter(F.col("group.value").isNotNull())
     )
     comps = connected_components(records.select(node.alias("node")), memberships)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

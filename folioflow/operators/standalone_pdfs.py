@@ -35,17 +35,19 @@ def works_of_files(attachments: DataFrame, catalog: DataFrame, docs: DataFrame,
     return per_file.select("storage_hash", "n_docs", "n_works", *(f"best.{c}" for c in _WORK))
 
 
-def recognize_standalone_pdfs(attachments: DataFrame, catalog: DataFrame, docs: DataFrame, clusters: DataFrame, works: DataFrame) -> DataFrame:
+def recognize_standalone_pdfs(
+    attachments: DataFrame, catalog: DataFrame, docs: DataFrame, clusters: DataFrame, works: DataFrame, named: DataFrame | None = None
+) -> DataFrame:
     """For each standalone PDF on a live shard, how many documents (n_docs) and works (n_works) hold the
     same file, and the work with the most of them, on ties the smallest, with its merged document.
 
     ``clusters`` gives each document's work and ``works`` the works' merged documents. Every file is
-    looked up once, however many standalone copies it has.
+    looked up once, however many standalone copies it has. ``named`` may give the result of ``works_of_files``.
     """
     alone = _standalone(attachments, catalog)
-    named = works_of_files(attachments, catalog, docs, clusters).join(
-        works.select(*_WORK, "title", "authors", "abstract", "year", "identifiers"), _WORK
-    )
+    if named is None:
+        named = works_of_files(attachments, catalog, docs, clusters)
+    named = named.join(works.select(*_WORK, "title", "authors", "abstract", "year", "identifiers"), _WORK)
     return alone.join(named, "storage_hash", "left").select(
         *KEY, "storage_hash", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_docs", "n_works")),
         *_WORK, "title", "authors", "abstract", "year", "identifiers",

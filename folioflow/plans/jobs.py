@@ -486,7 +486,9 @@ def near_duplicate_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def work_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    records = dedup.records_without_authors(_lib(spark, source_dir))
+    # Put together once: nodes, identifiers and fingerprints are all read from these records.
+    records = dedup.records_without_authors(_lib(spark, source_dir)).select(*KEY, "title", "doi", "isbn", "extra")
+    records = materialise(records, "records")
     return dedup.work_clusters(records, dedup.title_fingerprints(records))
 
 
@@ -503,11 +505,12 @@ def resolve_author_identities(spark: SparkSession, source_dir: str) -> DataFrame
 def recognize_standalone_pdfs(spark: SparkSession, source_dir: str) -> DataFrame:
     lib = _lib(spark, source_dir)
     docs, clusters = materialise(feed.full_feed(lib), "documents"), materialise(work_clusters(spark, source_dir), "clusters")
-    # Only works that name a file are merged.
-    named = standalone_pdfs.works_of_files(lib.attachments, lib.catalog, docs, clusters)
+    named = materialise(standalone_pdfs.works_of_files(lib.attachments, lib.catalog, docs, clusters), "works-of-files")
+    # Only works that name a file are merged. Stored, their few members can be sent to the documents.
     needed = named.select(F.col("work_shard_id").alias("cluster_shard_id"), F.col("work_item_id").alias("cluster_item_id")).distinct()
-    works = merging.merge_works(docs, clusters.join(needed, needed.columns, "left_semi"))
-    return standalone_pdfs.recognize_standalone_pdfs(lib.attachments, lib.catalog, docs, clusters, works)
+    members = materialise(clusters.join(needed, needed.columns, "left_semi"), "members-of-works")
+    works = merging.merge_works(docs, members)
+    return standalone_pdfs.recognize_standalone_pdfs(lib.attachments, lib.catalog, docs, clusters, works, named)
 
 
 # --- sketches and samples --------------------------------------------------------------------

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from folioflow.operators import dedup
 from folioflow.operators.feed import full_feed
 from folioflow.plans import jobs
 from folioflow.sources.tables import load_library
@@ -48,3 +49,24 @@ def test_only_works_that_name_a_file_are_merged(spark, sf001, monkeypatch):
     got = jobs.recognize_standalone_pdfs(spark, sf001)
     naming = {(r.work_shard_id, r.work_item_id) for r in got.collect() if r.n_docs}
     assert naming == {(r.work_shard_id, r.work_item_id) for r in merged[0].collect()}
+
+
+def test_works_are_found_in_records_that_are_put_together_once(spark, sf001, monkeypatch):
+    read, find = [], dedup.work_clusters
+
+    def clusters(records, fingerprints):
+        read.extend(records.inputFiles() + fingerprints.inputFiles())
+        return find(records, fingerprints)
+
+    monkeypatch.setattr(dedup, "work_clusters", clusters)
+    jobs.work_clusters(spark, sf001)
+    assert read and not any("item_fields" in path for path in read)
+
+
+def test_missing_identifiers_link_no_records(spark):
+    rows = [(1, 1, "10.1/A", None, None), (2, 1, "10.1/a", None, None), (1, 2, None, None, None), (2, 2, None, "", ""), (3, 1, None, None, "PMID: 7654321"),
+            (3, 2, None, None, "PMID: 7654321")]
+    records = spark.createDataFrame(rows, "shard_id int, item_id long, doi string, isbn string, extra string")
+    fingerprints = records.selectExpr("shard_id", "item_id", "if(item_id = 2 and shard_id = 3, 'x', null) as fingerprint")
+    works = {tuple(r)[:2]: tuple(r)[2:] for r in dedup.work_clusters(records, fingerprints).collect()}
+    assert works == {(1, 1): (1, 1, 2), (2, 1): (1, 1, 2), (1, 2): (1, 2, 1), (2, 2): (2, 2, 1), (3, 1): (3, 1, 2), (3, 2): (3, 1, 2)}
